@@ -6,7 +6,8 @@ batch) holds billions of amounts.  ``exact_quantiles`` instead selects order
 statistics from a distributed sort:
 
 1. range-partition the values by (group, value) and sort each partition, so
-   a large group is spread over many partitions;
+   a large group is spread over many partitions, and checkpoint the result so
+   every later step reads the same partitions;
 2. count each group's rows per partition (a small table: partitions x groups);
 3. turn the counts into each partition's starting rank within its group and
    locate, for every wanted rank, the partition and the offset that hold it;
@@ -27,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from amlwatch.functions.materialize import checkpointed
+
 _LOW33 = (1 << 33) - 1
 
 
@@ -60,10 +63,10 @@ def exact_quantiles(
     vals = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     n_parts = _partitions(df, num_partitions)
 
-    # One range shuffle; both uses below read the same exchange.
+    # One range shuffle, materialised so that the segment counts and the picks
+    # below read identical partitions.
     ranked = (
-        vals.repartitionByRange(n_parts, *groups, "_v")
-        .sortWithinPartitions(*groups, "_v")
+        checkpointed(vals.repartitionByRange(n_parts, *groups, "_v").sortWithinPartitions(*groups, "_v"))
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33).cast("int"))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW33)))

@@ -18,13 +18,13 @@ QUALITY_CHECKS = (
 )
 
 
-def quality_counts(batch: DataFrame) -> DataFrame:
-    """One row of the failure counts behind the five batch checks.
+def quality_counts(batch: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The failure counts behind the five batch checks: one row, or one per ``by`` group.
 
     A single pass; the distinct-id count is the only shuffle (by id).
     """
     amount = F.col("amount_cad")
-    return batch.agg(
+    return batch.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(amount.isNull()).alias("null_amounts"),
         F.count_if(amount <= 0).alias("non_positive"),
@@ -34,7 +34,7 @@ def quality_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def _checks_of(c: DataFrame) -> DataFrame:
+def _checks_of(c: DataFrame, by: list[str] | None = None) -> DataFrame:
     dup = F.col("rows") - F.col("distinct_ids")
     checks = [
         ("no_null_amounts", F.col("null_amounts") == 0, F.col("null_amounts")),
@@ -45,6 +45,7 @@ def _checks_of(c: DataFrame) -> DataFrame:
     ]
     passed_n = sum(F.when(ok, 1).otherwise(0) for _, ok, _ in checks)
     return c.select(
+        *(by or []),
         "rows",
         F.array(
             *[
@@ -65,9 +66,9 @@ def batch_quality_checks(batch: DataFrame) -> DataFrame:
     )
 
 
-def quality_summary(batch: DataFrame) -> DataFrame:
-    """One row: ``rows, overall_passed, quality_score`` of the batch checks."""
-    return _checks_of(quality_counts(batch)).select("rows", "overall_passed", "quality_score")
+def quality_summary(batch: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``rows, overall_passed, quality_score`` of the batch checks (per ``by`` group if given)."""
+    return _checks_of(quality_counts(batch, by), by).select(*(by or []), "rows", "overall_passed", "quality_score")
 
 
 DATA_QUALITY_ISSUES = (
@@ -94,7 +95,8 @@ def data_quality_report(customers: DataFrame, txns: DataFrame, as_of: dt.date |
     active = txns.select("customer_id").distinct()
     idle = customers.select("customer_id").distinct().join(active, "customer_id", "left_anti")
     idle_count = idle.agg(F.count(F.lit(1))).scalar()
-    counts: list[Column] = [F.col("_c0"), F.col("_c1"), F.col("_c2"), idle_count]
+    t = t.withColumn("_c3", idle_count)
+    counts: list[Column] = [F.col("_c0"), F.col("_c1"), F.col("_c2"), F.col("_c3")]
     issues = F.array(
         *[
             F.struct(F.lit(name).alias("check"), cnt.cast("long").alias("count"), F.lit(sev).alias("severity"))

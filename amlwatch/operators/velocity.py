@@ -12,7 +12,8 @@ partitions, and each partition computes the counts it can see locally with a
 vectorised kernel.  Only the first customer of a partition can have rows in
 earlier partitions that fall into its window; those corrections come from a
 per-partition summary and form a table of at most ``window_days`` rows per
-partition, which is broadcast back.  The data is shuffled once.
+partition, which is broadcast back.  The data is shuffled once and
+checkpointed once, so both passes read the very same partitions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from amlwatch import config
 from amlwatch.functions.columns import strict_date
+from amlwatch.functions.materialize import checkpointed
 
 _OUT = T.StructType(
     [
@@ -118,11 +120,13 @@ def rolling_velocity(
         .where(F.col("transaction_date").isNotNull())
         .withColumn("_day", F.unix_date("transaction_date"))
     )
-    ranked = (
-        rows.repartitionByRange(n_parts, "customer_id", "_day", "transaction_id")
-        .sortWithinPartitions("customer_id", "_day", "transaction_id")
-        .withColumn("_pid", F.spark_partition_id())
-    )
+    # Materialised once, so the kernel and the partition summaries below see
+    # the same partitions in the same order.
+    ranked = checkpointed(
+        rows.repartitionByRange(n_parts, "customer_id", "_day", "transaction_id").sortWithinPartitions(
+            "customer_id", "_day", "transaction_id"
+        )
+    ).withColumn("_pid", F.spark_partition_id())
     local = ranked.mapInPandas(_local_counts(window_days), schema=_OUT)
 
     # Per-partition day counts: small, one row per (partition, customer, day).
