@@ -32,8 +32,16 @@ def strict_date(c: Column | str) -> Column:
 
 
 def in_list(c: Column | str, values: Iterable) -> Column:
-    """Exact membership that is false, not null, for a null value."""
-    return F.coalesce(col_of(c).isin(list(values)), F.lit(False))
+    """Exact membership; null for a null value, so in a filter it fails.
+
+    Kept as a plain ``IN`` so Catalyst can push it into the Parquet scan.
+    """
+    return col_of(c).isin(list(values))
+
+
+def as_flag(c: Column) -> Column:
+    """A predicate as an output flag: null becomes false."""
+    return F.coalesce(c, F.lit(False))
 
 
 def is_cash(type_col: Column | str = "transaction_type", cash_types=config.CASH_TYPES) -> Column:

@@ -48,9 +48,9 @@ def flag_reason_rule(
     band = amount.between(_dec(Decimal(threshold) - Decimal(window)), _dec(Decimal(threshold) - Decimal("0.01")))
     return (
         F.when(cash & round_amount, F.lit(config.REASON_ROUND_AMOUNT))
-        .when(cash & F.coalesce(band, F.lit(False)), F.lit(config.REASON_STRUCTURING))
+        .when(cash & band, F.lit(config.REASON_STRUCTURING))
         .when(
-            is_high_risk("counterparty_country", high_risk_countries) & F.coalesce(amount > _dec(high_risk_floor), F.lit(False)),
+            is_high_risk("counterparty_country", high_risk_countries) & (amount > _dec(high_risk_floor)),
             F.lit(config.REASON_HIGH_RISK),
         )
     )
@@ -120,7 +120,7 @@ def structuring_band(
     """Cash rows with threshold - window <= amount <= threshold - 0.01."""
     lo = _dec(Decimal(threshold) - Decimal(window))
     hi = _dec(Decimal(threshold) - Decimal("0.01"))
-    return is_cash("transaction_type", cash_types) & F.coalesce(F.col(AMOUNT).between(lo, hi), F.lit(False))
+    return is_cash("transaction_type", cash_types) & F.col(AMOUNT).between(lo, hi)
 
 
 def detect_structuring(

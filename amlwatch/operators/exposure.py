@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amlwatch import config
-from amlwatch.functions.columns import count_true, half_up_amount_mean, is_high_risk, money_sum, pct
+from amlwatch.functions.columns import as_flag, count_true, half_up_amount_mean, is_high_risk, money_sum, pct
 
 
 def jurisdiction_exposure(txns: DataFrame, high_risk_countries=config.HIGH_RISK_COUNTRIES) -> DataFrame:
@@ -27,7 +27,7 @@ def jurisdiction_exposure(txns: DataFrame, high_risk_countries=config.HIGH_RISK_
         F.coalesce("_sum", F.lit(0).cast("decimal(38,2)")).alias("total_cad"),
         half_up_amount_mean(F.col("_sum"), F.col("_priced")).alias("avg_amount"),
         "flagged",
-        is_high_risk("counterparty_country", high_risk_countries).alias("is_high_risk"),
+        as_flag(is_high_risk("counterparty_country", high_risk_countries)).alias("is_high_risk"),
         pct(F.col("flagged"), F.col("txn_count"), 1).alias("flag_rate_pct"),
     ).orderBy(F.col("total_cad").desc(), "counterparty_country")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amlwatch import config
-from amlwatch.functions.columns import is_high_risk, strict_date
+from amlwatch.functions.columns import as_flag, is_high_risk, strict_date
 
 
 def _as_date(value) -> dt.date | None:
@@ -30,26 +30,30 @@ def transaction_predicate(
     date_from=None,
     date_to=None,
 ) -> Column:
-    """AND of the set filters; unset filters are ignored and nulls fail a set filter."""
+    """AND of the set filters; unset filters are ignored and nulls fail a set filter.
+
+    The predicates stay plain comparisons (a null fails a WHERE clause), so
+    Catalyst pushes the column filters into the Parquet scan.
+    """
     cond = F.lit(True)
     if flagged_only:
-        cond = cond & F.coalesce(F.col("is_flagged"), F.lit(False))
+        cond = cond & (F.col("is_flagged") == F.lit(True))
     if min_amount is not None:
-        cond = cond & F.coalesce(F.col("amount_cad") >= F.lit(min_amount), F.lit(False))
+        cond = cond & (F.col("amount_cad") >= F.lit(min_amount))
     if type is not None:
-        cond = cond & F.coalesce(F.col("transaction_type") == F.lit(type), F.lit(False))
+        cond = cond & (F.col("transaction_type") == F.lit(type))
     d = strict_date("transaction_date")
     if date_from is not None:
-        cond = cond & F.coalesce(d >= F.lit(_as_date(date_from)), F.lit(False))
+        cond = cond & (d >= F.lit(_as_date(date_from)))
     if date_to is not None:
-        cond = cond & F.coalesce(d <= F.lit(_as_date(date_to)), F.lit(False))
+        cond = cond & (d <= F.lit(_as_date(date_to)))
     return cond
 
 
 def filter_transactions(txns: DataFrame, **filters) -> DataFrame:
     """Rows passing every set filter, with ``is_high_risk_jurisdiction`` added."""
     return txns.where(transaction_predicate(**filters)).withColumn(
-        "is_high_risk_jurisdiction", is_high_risk("counterparty_country")
+        "is_high_risk_jurisdiction", as_flag(is_high_risk("counterparty_country"))
     )
 
 
@@ -97,9 +101,9 @@ def search_alerts(
     size = capped_size(size)
     cond = F.lit(True)
     if status is not None:
-        cond = cond & F.coalesce(F.col("status") == F.lit(status), F.lit(False))
+        cond = cond & (F.col("status") == F.lit(status))
     if flag_reason is not None:
-        cond = cond & F.coalesce(F.col("flag_reason") == F.lit(flag_reason), F.lit(False))
+        cond = cond & (F.col("flag_reason") == F.lit(flag_reason))
     return alerts.where(cond).orderBy("alert_id").offset(page * size).limit(size)
 
 
@@ -112,11 +116,11 @@ def search_risk_scores(
     """Risk scores filtered by tier, segment and minimum score, highest first."""
     cond = F.lit(True)
     if tier is not None:
-        cond = cond & F.coalesce(F.col("risk_tier") == F.lit(tier), F.lit(False))
+        cond = cond & (F.col("risk_tier") == F.lit(tier))
     if segment is not None:
-        cond = cond & F.coalesce(F.col("segment") == F.lit(segment), F.lit(False))
+        cond = cond & (F.col("segment") == F.lit(segment))
     if min_score is not None:
-        cond = cond & F.coalesce(F.col("composite_risk_score") >= F.lit(float(min_score)), F.lit(False))
+        cond = cond & (F.col("composite_risk_score") >= F.lit(float(min_score)))
     return (
         risk_scores.where(cond)
         .select(

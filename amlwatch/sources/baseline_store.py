@@ -20,6 +20,6 @@ def load_baseline(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(schemas.BASELINE).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(getattr(exc, "getErrorClass", lambda: "")() or exc):
+        if (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
             return None
         raise
