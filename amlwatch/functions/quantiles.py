@@ -56,7 +56,8 @@ def exact_quantiles(
     Returns one row per group that has values (exactly one row when there are
     no group columns, with null quantiles if there are no values), holding the
     group columns, ``n`` (non-null values) and ``q0..q{k-1}`` in the order of
-    ``probs``.  The quantile of ``p`` is the value at position ``p*(n-1)``
+    ``probs``.  The work runs when the function is called; the small result
+    is materialised.  The quantile of ``p`` is the value at position ``p*(n-1)``
     counted from 0, interpolating between neighbours, as in NumPy's default.
     """
     groups = list(group_cols)
@@ -145,7 +146,9 @@ def exact_quantiles(
         F.max("n").alias("n"),
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(quantile_col(i)) for i in range(len(probs))],
     )
-    return out
+    # The result is groups x quantiles; materialise it so that every scalar
+    # subquery or join reading it does not rerun the selection.
+    return checkpointed(out.coalesce(1))
 
 
 def approx_quantiles(

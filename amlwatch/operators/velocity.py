@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,62 +129,38 @@ def rolling_velocity(
     ).withColumn("_pid", F.spark_partition_id())
     local = ranked.mapInPandas(_local_counts(window_days), schema=_OUT)
 
-    # Per-partition day counts: small, one row per (partition, customer, day).
+    # Per-partition day counts: one row per (partition, customer, day).
     g = ranked.groupBy("_pid", "customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    daily = g.groupBy("customer_id", "_day").agg(F.sum("_n").alias("_total"))
-    before = g.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("customer_id", "_day").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    # First (customer, day) of each partition: at most one row per partition.
+    # First (customer, day) of each partition: one row per partition.
     firsts = (
         g.groupBy("_pid")
         .agg(F.min(F.struct("customer_id", "_day")).alias("_f"))
-        .select("_pid", F.col("_f.customer_id").alias("_c"), F.col("_f._day").alias("_d0"))
-    )
-    heads = (
-        before.join(
-            F.broadcast(firsts),
-            (before["_pid"] == firsts["_pid"])
-            & before["customer_id"].eqNullSafe(firsts["_c"])
-            & (before["_day"] == firsts["_d0"]),
-        )
-        .select(before["_pid"], firsts["_c"], firsts["_d0"], F.col("_before").alias("_b"))
+        .select(F.col("_pid").alias("_p"), F.col("_f.customer_id").alias("_c"), F.col("_f._day").alias("_d0"))
     )
-    # Daily totals of the head customer on the days before its first day here.
+    # Only the head customer of a partition can have rows in earlier partitions
+    # inside its window, all dated d0 - span .. d0.  Probe those days: at most
+    # window_days rows per partition, so the probe is broadcast.
     span = window_days - 1
-    lookback = heads.select("_pid", "_c", "_d0", "_b", F.explode(F.sequence(F.lit(1), F.lit(max(span, 1)))).alias("_j"))
-    lookback = lookback.where(F.col("_j") <= span).withColumn("_x", F.col("_d0") - F.col("_j"))
-    earlier = F.broadcast(lookback).join(
-        daily,
-        lookback["_c"].eqNullSafe(daily["customer_id"]) & (lookback["_x"] == daily["_day"]),
-        "left",
+    probe = firsts.select("_p", "_c", "_d0", F.explode(F.sequence(F.lit(0), F.lit(span))).alias("_j")).withColumn(
+        "_x", F.col("_d0") - F.col("_j")
+    )
+    matched = g.join(
+        F.broadcast(probe),
+        g["customer_id"].eqNullSafe(probe["_c"]) & (g["_day"] == probe["_x"]) & (g["_pid"] < probe["_p"]),
     )
-    sums = earlier.groupBy("_pid", "_c", "_d0", "_b").agg(
+    # Row of the head customer dated d0 + k: earlier rows dated d0 + k - span .. d0.
+    sums = matched.groupBy("_p", "_c", "_d0").agg(
         *[
-            F.coalesce(F.sum(F.when(F.col("_j") <= m, F.col("_total"))), F.lit(0)).alias(f"_s{m}")
-            for m in range(1, span + 1)
+            F.coalesce(F.sum(F.when(F.col("_x") >= F.col("_d0") + (k - span), F.col("_n"))), F.lit(0)).alias(f"_k{k}")
+            for k in range(span + 1)
         ]
     )
-    cums = [F.lit(0)] + [F.col(f"_s{m}") for m in range(1, span + 1)]
-    corrections = heads.join(sums.drop("_b"), ["_pid", "_c", "_d0"], "left") if span else heads
-    corrections = corrections.select(
-        "_pid",
+    corrections = sums.select(
+        F.col("_p").alias("_pid"),
         "_c",
         F.explode(
             F.array(
-                *[
-                    F.struct(
-                        (F.col("_d0") + k).alias("_cd"),
-                        (F.col("_b") + F.coalesce(cums[span - k], F.lit(0))).alias("_corr"),
-                    )
-                    for k in range(0, span + 1)
-                ]
+                *[F.struct((F.col("_d0") + k).alias("_cd"), F.col(f"_k{k}").alias("_corr")) for k in range(span + 1)]
             )
         ).alias("_k"),
     ).select("_pid", "_c", F.col("_k._cd").alias("_cd"), F.col("_k._corr").alias("_corr"))

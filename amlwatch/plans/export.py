@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +94,13 @@ def statistical_review(spark: SparkSession, export_dir: str, out_dir: str | None
 
     Reads transactions, customers and risk scores from the headered CSV
     written by :func:`aml_export` with typed date, amount and flag, writes the
-    four chart tables, and returns the one-row summary.
+    four chart tables and the one-row summary, and returns the summary.
     """
     out_dir = out_dir or new_work_dir(spark, "statistical_review")
-    txns = csv_io.read_transactions_csv(spark, join_path(export_dir, "transactions"))
+    # Parsed once for the job's six aggregates; released when the job has written its tables.
+    txns = csv_io.read_transactions_csv(spark, join_path(export_dir, "transactions")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     scores = csv_io.read_risk_scores_csv(spark, join_path(export_dir, "customer_risk_scores"))
     charts = {
         "amount_histogram": trends.amount_histogram(txns),
@@ -109,7 +113,7 @@ def statistical_review(spark: SparkSession, export_dir: str, out_dir: str | None
     overlap = detection.anomaly_rule_overlap(detection.amount_anomalies(txns))
     peak = trends.peak_flag_month(txns).select(F.struct("*")).scalar()
     zone = detection.structuring_zone_count(txns).select("zone_txns").scalar()
-    return overlap.select(
+    summary = overlap.select(
         "anomaly_count",
         "flagged_anomalies",
         F.col("flagged_pct").alias("flagged_anomaly_pct"),
@@ -118,6 +122,10 @@ def statistical_review(spark: SparkSession, export_dir: str, out_dir: str | None
         peak.getField("avg_monthly_flag_rate_pct").alias("avg_monthly_flag_rate_pct"),
         zone.cast("long").alias("structuring_zone_txns"),
     )
+    summary_path = join_path(out_dir, "review_summary")
+    summary.write.mode("overwrite").parquet(summary_path)
+    txns.unpersist()
+    return spark.read.parquet(summary_path)
 
 
 def daily_report_figures(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:

@@ -3,11 +3,13 @@
 A load day is all rows whose ``loaded_at`` falls on one UTC calendar day,
 however the stream delivers them, so a day may arrive over many
 micro-batches.  Each micro-batch is landed in a staging table partitioned by
-batch id and load day (overwritten on a retry of the same batch id), and the
+batch id and load day (overwritten on a retry of the same batch id).  The
 reports of the days it touched are recomputed from all staged rows of those
-days and written with dynamic partition overwrite.  A restarted query
-replays at most the uncommitted batch, which rewrites the same staging and
-report partitions, so the final output holds exactly one report per day.
+days and written as that batch's report file.  Readers keep, per day, the
+report of the latest batch, which covers every staged row of the day.  A
+restarted query replays at most the uncommitted batch, which rewrites the
+same staging and report files, so the output holds exactly one report per
+day.
 """
 
 from __future__ import annotations
@@ -42,19 +44,21 @@ def daily_reports(rows: DataFrame, baseline: DataFrame | None) -> DataFrame:
 def _process(spark: SparkSession, baseline: DataFrame | None, staging: str, reports: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("load_date", F.to_date("loaded_at"))
-        landed.write.mode("overwrite").partitionBy("load_date").parquet(join_path(staging, f"batch_id={batch_id}"))
+        # Cluster by day first so each day of the batch lands in one file, not one per task.
+        (
+            landed.repartition("load_date")
+            .write.mode("overwrite")
+            .partitionBy("load_date")
+            .parquet(join_path(staging, f"batch_id={batch_id}"))
+        )
         # The days of one micro-batch: a short list of dates, used for partition pruning.
         days = [r["load_date"] for r in landed.select("load_date").distinct().collect()]
         if not days:
             return
         staged = spark.read.option("basePath", staging).parquet(staging).where(F.col("load_date").isin(days))
         out = daily_reports(staged.drop("batch_id"), baseline)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date")
-            .parquet(reports)
-        )
+        # One report per touched day: a small table, one file per batch.
+        out.coalesce(1).write.mode("overwrite").parquet(join_path(reports, f"batch_id={batch_id}"))
 
     return handle
 
@@ -81,7 +85,12 @@ def start_batch_monitor(
 
 
 def read_reports(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(work_dir, "reports")).select(*REPORT_COLUMNS)
+    """One report per load day: the one written by the latest batch that touched the day."""
+    written = spark.read.parquet(join_path(work_dir, "reports"))
+    latest = written.groupBy("load_date").agg(
+        F.max_by(F.struct(*REPORT_COLUMNS[1:]), F.col("batch_id")).alias("_r")
+    )
+    return latest.select("load_date", *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS[1:]])
 
 
 def stream_batch_monitor(
