@@ -15,7 +15,10 @@ WITH exposure AS (
   GROUP BY customer_id, counterparty_country
 ),
 kyc AS (
-  SELECT DISTINCT customer_id, risk_rating, is_pep FROM {customers}
+  -- Re-sent KYC records are identical copies: one row per customer, keyed like the aggregate.
+  SELECT customer_id, any_value(risk_rating) AS risk_rating, any_value(is_pep) AS is_pep
+  FROM {customers}
+  GROUP BY customer_id
 )
 SELECT e.customer_id,
        k.risk_rating,

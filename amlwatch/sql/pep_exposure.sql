@@ -1,9 +1,12 @@
 -- Politically exposed customers with transactions, for enhanced due
 -- diligence.  Activity is aggregated per customer before the join.
 WITH pep AS (
-  SELECT DISTINCT customer_id, segment, country_of_origin, risk_rating
+  -- Re-sent KYC records are identical copies: one row per customer.
+  SELECT customer_id, any_value(segment) AS segment, any_value(country_of_origin) AS country_of_origin,
+         any_value(risk_rating) AS risk_rating
   FROM {customers}
   WHERE is_pep
+  GROUP BY customer_id
 ),
 activity AS (
   SELECT customer_id,
@@ -14,6 +17,7 @@ activity AS (
          max(amount_cad) AS largest_single_txn,
          count(DISTINCT counterparty_country) AS distinct_countries
   FROM {transactions}
+  WHERE customer_id IN (SELECT customer_id FROM pep)
   GROUP BY customer_id
 )
 SELECT p.customer_id,

@@ -20,7 +20,10 @@ per_customer AS (
   HAVING count(*) >= 2
 ),
 kyc AS (
-  SELECT DISTINCT customer_id, segment, risk_rating FROM {customers}
+  -- Re-sent KYC records are identical copies: one row per customer, keyed like the aggregate.
+  SELECT customer_id, any_value(segment) AS segment, any_value(risk_rating) AS risk_rating
+  FROM {customers}
+  GROUP BY customer_id
 )
 SELECT p.customer_id,
        k.segment,
