@@ -61,13 +61,21 @@ def exact_quantiles(
     counted from 0, interpolating between neighbours, as in NumPy's default.
     """
     groups = list(group_cols)
-    vals = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    # _tie splits a value repeated across a large share of the rows over many
+    # range partitions; the order among equal values changes no quantile.
+    vals = (
+        df.select(*groups, F.col(value).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .withColumn("_tie", F.monotonically_increasing_id())
+    )
     n_parts = _partitions(df, num_partitions)
 
     # One range shuffle, materialised so that the segment counts and the picks
     # below read identical partitions.
     ranked = (
-        checkpointed(vals.repartitionByRange(n_parts, *groups, "_v").sortWithinPartitions(*groups, "_v"))
+        checkpointed(
+            vals.repartitionByRange(n_parts, *groups, "_v", "_tie").sortWithinPartitions(*groups, "_v", "_tie")
+        )
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33).cast("int"))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW33)))

@@ -121,3 +121,24 @@ def test_checkpoint_dir_is_shared(spark):
     assert spark.sparkContext.getCheckpointDir()
     df = txns(spark, [txn("T1")]).select(F.lit(1).alias("x"))
     assert df.count() == 1
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    # a third of the rows share one amount; quantiles must stay exact and the value must not pin one partition
+    rows = [txn(f"H{i}", amount="9500.00") for i in range(600)] + [txn(f"T{i}", amount=f"{i}.00") for i in range(1200)]
+    df = txns(spark, rows)
+    probs = [0.1, 0.5, 0.9, 0.99]
+    got = exact_quantiles(df, "amount_cad", probs, num_partitions=12).collect()[0]
+    vals = [float(r[5]) for r in rows]
+    for i, p in enumerate(probs):
+        assert float(got[f"q{i}"]) == pytest.approx(_np_quantile(vals, p), abs=1e-9)
+    spread = (
+        df.select(F.col("amount_cad").alias("_v"))
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(12, "_v", "_tie")
+        .where(F.col("_v") == 9500)
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert spread > 1
