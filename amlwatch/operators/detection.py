@@ -221,10 +221,41 @@ def _outliers(txns: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+# Below this many rows a type's quartiles come from its sorted amounts: the
+# sketch's rank error would exceed a rank, and the list is bounded.
+SMALL_GROUP = 1000
+
+
+def _sketch_quartiles(txns: DataFrame) -> DataFrame:
+    """Quartiles that are amounts of the group at ranks close to 0.25*n and 0.75*n.
+
+    Large types use Spark's mergeable sketch (memory bounded by its accuracy);
+    types with fewer than SMALL_GROUP rows take the amounts at ranks
+    round(0.25*n) and round(0.75*n) from a sorted list of at most that size.
+    """
+    priced = txns.where(F.col(AMOUNT).isNotNull()).select("transaction_type", AMOUNT)
+    sizes = priced.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("_n"))
+    # One size row per transaction type, a category.
+    tagged = priced.alias("p").join(
+        F.broadcast(sizes.alias("s")), F.col("p.transaction_type").eqNullSafe(F.col("s.transaction_type"))
+    ).select("p.transaction_type", f"p.{AMOUNT}", "_n")
+    large = approx_quantiles(tagged.where(F.col("_n") >= SMALL_GROUP), AMOUNT, [0.25, 0.75], ["transaction_type"])
+    small = tagged.where(F.col("_n") < SMALL_GROUP).groupBy("transaction_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.col(AMOUNT).cast("double"))).alias("_s")
+    )
+
+    def at(p):
+        rank = F.least(F.round(F.col("n") * p).cast("int"), F.col("n") - 1)
+        return F.element_at("_s", (rank + 1).cast("int"))
+
+    small = small.select("transaction_type", "n", at(0.25).alias("q0"), at(0.75).alias("q1"))
+    return large.unionByName(small)
+
+
 def amount_fences(txns: DataFrame, lower=config.IQR_LOWER, upper=config.IQR_UPPER, approx: bool = False) -> DataFrame:
     """Per transaction type: q1, q3 and the outlier fences q1 - lower*IQR, q3 + upper*IQR."""
     if approx:
-        q = approx_quantiles(txns, AMOUNT, [0.25, 0.75], ["transaction_type"])
+        q = _sketch_quartiles(txns)
     else:
         q = exact_quantiles(txns, AMOUNT, [0.25, 0.75], ["transaction_type"])
     lo_k = F.lit(Decimal(str(lower))) if not approx else F.lit(float(lower))

@@ -31,3 +31,20 @@ def test_reports_have_no_python(spark, sf001):
     for df in (reports.monthly_trend(spark, sf001), reports.alert_aging(spark, sf001), reports.pep_exposure(spark, sf001)):
         p = _plan(df)
         assert "Python" not in p
+
+
+def test_no_row_at_a_time_python_anywhere(spark, sf001):
+    from amlwatch.plans import monitoring
+
+    jobs = [
+        detection.flag_transactions(spark, sf001), detection.derive_alerts(spark, sf001),
+        detection.amount_anomalies(spark, sf001), detection.cash_amount_bands(spark, sf001),
+        risk.risk_score_breakdown(spark, sf001), risk.risk_tier_share(spark, sf001),
+        reports.jurisdiction_exposure(spark, sf001), reports.alert_breakdowns(spark, sf001),
+        reports.amount_histogram(spark, sf001), reports.monthly_type_trends(spark, sf001),
+        monitoring.batch_quality_checks(spark, sf001),
+        monitoring.data_quality_report(spark, sf001, "2025-01-31"),
+    ]
+    for df in jobs:
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
