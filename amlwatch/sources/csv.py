@@ -30,8 +30,12 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder, replacing any earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_COMMON, emptyValue="").csv(path)
+    """Write a headered CSV folder, replacing any earlier output at ``path``.
+
+    Null is an empty field and an empty string is a quoted ``""``, so a
+    standard CSV reader gets every row back as it was written.
+    """
+    df.write.mode("overwrite").options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

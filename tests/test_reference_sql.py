@@ -174,3 +174,32 @@ def test_report_suite_counts(spark, sf001, workdir):
         assert n == sum(want.values()), name
         written = spark.read.parquet(os.path.join(workdir, name))
         assert rows_of(written) == want
+
+
+def test_export_reads_back_identical(spark, sf001, workdir):
+    from amlwatch import schemas
+    from amlwatch.operators import detection as det_ops
+    from amlwatch.operators import exposure as exp_ops
+    from amlwatch.operators import risk as risk_ops
+    from amlwatch.sources.tables import load_tables
+
+    export.aml_export(spark, sf001, workdir).collect()
+    t = load_tables(spark, sf001)
+    sources = {
+        "customers": t.customers,
+        "transactions": t.txns,
+        "alerts": t.alerts,
+        "structuring_suspects": det_ops.detect_structuring(t.txns),
+        "customer_risk_scores": risk_ops.customer_risk_score(t.customers, t.txns, t.alerts),
+        "jurisdiction_exposure": exp_ops.jurisdiction_exposure(t.txns),
+    }
+    from pyspark.sql import functions as F
+
+    def blank_as_null(df):
+        # Spark's CSV reader returns a quoted empty string as null.
+        return df.select([F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+    for name, src in sources.items():
+        back = spark.read.schema(src.schema).option("header", "true").csv(os.path.join(workdir, name))
+        assert rows_of(back) == rows_of(blank_as_null(src)), name
+    assert schemas.TXNS == t.txns.schema
