@@ -32,7 +32,6 @@ _OUT = T.StructType(
     [
         T.StructField("transaction_id", T.StringType()),
         T.StructField("customer_id", T.StringType()),
-        T.StructField("transaction_date", T.DateType()),
         T.StructField("_day", T.IntegerType()),
         T.StructField("_pid", T.IntegerType()),
         T.StructField("_local", T.LongType()),
@@ -93,7 +92,6 @@ def _local_counts(window_days: int):
                 {
                     "transaction_id": pdf["transaction_id"],
                     "customer_id": pdf["customer_id"],
-                    "transaction_date": pdf["transaction_date"],
                     "_day": pdf["_day"],
                     "_pid": pdf["_pid"],
                     "_local": counts,
@@ -116,9 +114,8 @@ def rolling_velocity(
     spark = txns.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
-        txns.select("transaction_id", "customer_id", strict_date("transaction_date").alias("transaction_date"))
-        .where(F.col("transaction_date").isNotNull())
-        .withColumn("_day", F.unix_date("transaction_date"))
+        txns.select("transaction_id", "customer_id", F.unix_date(strict_date("transaction_date")).alias("_day"))
+        .where(F.col("_day").isNotNull())
     )
     # Materialised once, so the kernel and the partition summaries below see
     # the same partitions in the same order.
@@ -177,7 +174,7 @@ def rolling_velocity(
     return out.select(
         local["transaction_id"],
         local["customer_id"],
-        local["transaction_date"],
+        F.date_from_unix_date(local["_day"]).alias("transaction_date"),
         (local["_local"] + F.coalesce(corrections["_corr"], F.lit(0))).cast("long").alias("rolling_count"),
     )
 
