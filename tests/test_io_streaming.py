@@ -6,11 +6,8 @@ import datetime as dt
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
-from amlwatch import schemas
-from amlwatch.functions.columns import strict_date
 from amlwatch.operators.drift import compute_baseline, reference_batch
 from amlwatch.sources import csv as csv_io
 from amlwatch.sources import json as json_io
