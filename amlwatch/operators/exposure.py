@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amlwatch import config
-from amlwatch.functions.columns import as_flag, count_true, half_up_amount_mean, is_high_risk, money_sum, pct
+from amlwatch.functions.columns import as_flag, count_true, half_up_amount_mean, half_up_ratio, is_high_risk, money_sum, pct
 
 
 def jurisdiction_exposure(txns: DataFrame, high_risk_countries=config.HIGH_RISK_COUNTRIES) -> DataFrame:
@@ -69,3 +71,34 @@ def alert_breakdowns(alerts: DataFrame, dimensions=BREAKDOWN_DIMENSIONS) -> Data
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("dimension", F.col("count").desc(), "value")
     )
+
+
+OPEN_STATUSES = (config.STATUS_UNDER_REVIEW,)
+
+
+def alert_backlog_age(alerts: DataFrame, as_of, max_age_days: int = 30) -> DataFrame:
+    """Open alerts per analyst (null = unassigned) with their ages in days on ``as_of``.
+
+    An alert is open while it is under review or has no status yet.  Ages
+    come from ``alert_date``; alerts without one are counted but not aged.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    status = F.col("status")
+    open_alert = status.isNull() | status.isin(list(OPEN_STATUSES))
+    age = F.datediff(F.lit(as_of), F.col("alert_date"))
+    g = alerts.where(open_alert).groupBy("assigned_to").agg(
+        F.count(F.lit(1)).alias("open_alerts"),
+        F.min("alert_date").alias("oldest_alert_date"),
+        F.max(age).alias("max_age_days"),
+        F.sum(age).alias("_age_sum"),
+        F.count(age).alias("_aged"),
+        F.count_if(age > max_age_days).alias("over_age_limit"),
+    )
+    return g.select(
+        "assigned_to",
+        "open_alerts",
+        "oldest_alert_date",
+        "max_age_days",
+        half_up_ratio(F.col("_age_sum"), F.col("_aged"), 1).alias("avg_age_days"),
+        "over_age_limit",
+    ).orderBy(F.col("open_alerts").desc(), F.col("assigned_to").asc_nulls_first())

@@ -143,3 +143,74 @@ def ci_data_gate(txns: DataFrame) -> DataFrame:
         & (F.col("missing_dates") == 0)
     )
     return g.withColumn("passed", passed)
+
+
+CONTENT_COLUMNS = (
+    "customer_id",
+    "transaction_date",
+    "transaction_type",
+    "channel",
+    "amount_cad",
+    "counterparty_country",
+    "is_flagged",
+    "flag_reason",
+)
+
+
+def duplicate_deliveries(txns: DataFrame) -> DataFrame:
+    """Transaction ids delivered more than once, and how the deliveries differ.
+
+    ``kind`` is 'identical copies' when every delivery is the same record,
+    're-sent' when only ``loaded_at`` differs, and 'corrected' when the
+    content (amount, type, ...) changed.  The rows are shuffled once by
+    transaction id (ids repeat rarely, so no key is hot); the three nested
+    groupings below all reuse that partitioning and the counts are exact.
+    """
+    content = list(CONTENT_COLUMNS)
+    by_id = txns.repartition("transaction_id")
+    records = by_id.groupBy("transaction_id", *content, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
+    versions = records.groupBy("transaction_id", *content).agg(
+        F.sum("_c").alias("_c"),
+        F.count(F.lit(1)).alias("_records"),
+        F.min("loaded_at").alias("_first"),
+        F.max("loaded_at").alias("_last"),
+    )
+    g = versions.groupBy("transaction_id").agg(
+        F.sum("_c").alias("deliveries"),
+        F.count(F.lit(1)).alias("distinct_versions"),
+        F.sum("_records").alias("_records"),
+        F.min("_first").alias("first_loaded_at"),
+        F.max("_last").alias("last_loaded_at"),
+        F.min("customer_id").alias("customer_id"),
+    )
+    kind = (
+        F.when(F.col("_records") == 1, F.lit("identical copies"))
+        .when(F.col("distinct_versions") == 1, F.lit("re-sent"))
+        .otherwise(F.lit("corrected"))
+    )
+    return (
+        g.where(F.col("deliveries") > 1)
+        .select(
+            "transaction_id", "customer_id", F.col("deliveries").cast("long").alias("deliveries"), "distinct_versions",
+            "first_loaded_at", "last_loaded_at", kind.alias("kind"),
+        )
+        .orderBy(F.col("deliveries").desc(), "transaction_id")
+    )
+
+
+def late_arrivals(txns: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """Per load month: rows, rows loaded more than ``max_delay_days`` after their date, share and worst delay.
+
+    Rows without a strict booking date are counted in ``rows`` but can be
+    neither late nor on time; future-dated rows have a negative delay.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), strict_date("transaction_date"))
+    g = txns.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("load_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > max_delay_days).alias("late_rows"),
+        F.max(F.when(delay > max_delay_days, delay)).alias("max_delay_days"),
+    )
+    return g.select(
+        "load_month", "rows", "late_rows", half_up_ratio(F.col("late_rows") * 100, F.col("rows"), 1).alias("late_pct"),
+        "max_delay_days",
+    ).orderBy("load_month")

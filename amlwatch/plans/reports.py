@@ -59,3 +59,8 @@ def peak_flag_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_histogram(spark: SparkSession, tables_dir: str, bins: int = 50, trim: float = 0.99) -> DataFrame:
     return trends.amount_histogram(read_txns(spark, tables_dir), bins, trim)
+
+
+def alert_backlog_age(spark: SparkSession, tables_dir: str, as_of, max_age_days: int = 30) -> DataFrame:
+    """Open alerts per analyst with their ages on ``as_of``."""
+    return exposure.alert_backlog_age(read_alerts(spark, tables_dir), as_of, max_age_days)

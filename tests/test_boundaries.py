@@ -218,3 +218,31 @@ def test_lookup_exact_match(spark):
     cu = customers(spark, [customer("C1"), customer("C1"), customer("C2")])
     got = search.lookup_customers(cu, ["C1", "c1", "C1 ", "C9"]).collect()
     assert [r.customer_id for r in got] == ["C1"]
+
+
+def test_duplicate_delivery_kinds(spark):
+    late = dt.datetime(2024, 3, 9, tzinfo=dt.timezone.utc)
+    df = txns(spark, [
+        txn("T1"), txn("T1"),
+        txn("T2"), txn("T2", loaded=late),
+        txn("T3", amount="10.00"), txn("T3", amount="12.00", loaded=late),
+        txn("T4"),
+    ])
+    got = {r.transaction_id: (r.deliveries, r.distinct_versions, r.kind) for r in quality.duplicate_deliveries(df).collect()}
+    assert got == {"T1": (2, 1, "identical copies"), "T2": (2, 1, "re-sent"), "T3": (2, 2, "corrected")}
+
+
+def test_late_arrivals_threshold(spark):
+    at = dt.datetime(2024, 3, 20, 10, tzinfo=dt.timezone.utc)
+    df = txns(spark, [txn("T1", date="2024-03-13", loaded=at), txn("T2", date="2024-03-12", loaded=at),
+                      txn("T3", date="N/A", loaded=at), txn("T4", date="2024-04-01", loaded=at)])
+    r = quality.late_arrivals(df).collect()[0]
+    assert (r.load_month, r.rows, r.late_rows, r.late_pct, r.max_delay_days) == (dt.date(2024, 3, 1), 4, 1, 25.0, 8)
+
+
+def test_alert_backlog_age(spark):
+    al = alerts(spark, [alert("A1"), alert("A2", status=None), alert("A3", status="Closed - No Action"),
+                        alert("A4", analyst=None)])
+    got = {r.assigned_to: r for r in exposure.alert_backlog_age(al, "2024-04-10").collect()}
+    assert got["AN-1"].open_alerts == 2 and got["AN-1"].max_age_days == 40 and got["AN-1"].over_age_limit == 2
+    assert got[None].open_alerts == 1 and got[None].avg_age_days == 40.0

@@ -114,6 +114,9 @@ CASES = {
     "detect_drift": (lambda s, d, w: monitoring.detect_drift(s, d, CUTOFF), CUT),
     "stream_alert_feed": (lambda s, d, w: alert_feed.stream_alert_feed(s, d, w), {}),
     "read_csv_typed": (_csv_round_trip, {}),
+    "duplicate_deliveries": (lambda s, d, w: monitoring.duplicate_deliveries(s, d), {}),
+    "late_arrivals": (lambda s, d, w: monitoring.late_arrivals(s, d), {}),
+    "alert_backlog_age": (lambda s, d, w: reports.alert_backlog_age(s, d, AS_OF), {"as_of": "2025-01-31"}),
     "read_json_arrays": (_json_round_trip, {}),
 }
 
@@ -142,7 +145,9 @@ def test_monitor_batch_without_baseline_skips_drift(spark, sf001, workdir):
     assert row.healthy == row.quality_passed
 
 
-@pytest.mark.parametrize("name", ["rolling_velocity", "structuring_suspects", "customer_risk_score", "alert_aging"])
+@pytest.mark.parametrize(
+    "name", ["rolling_velocity", "structuring_suspects", "customer_risk_score", "alert_aging", "duplicate_deliveries"]
+)
 def test_odd_tables(spark, data_root, workdir, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
