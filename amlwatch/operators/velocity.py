@@ -45,7 +45,8 @@ def _local_counts(window_days: int):
     Yields, per row, the count of same-customer rows of this partition dated in
     [day - window_days + 1, day - 1] plus the row's position within its day.
     State carried between Arrow batches is the last customer's per-day counts
-    of the trailing window, never rows.
+    of the trailing window, never rows.  A closure, so it is shipped to the
+    Python workers by value.
     """
     span = window_days - 1
 

@@ -36,16 +36,25 @@ def read_alerts_json(spark: SparkSession, path: str) -> DataFrame:
     return read_json_arrays(spark, path, schemas.ALERTS)
 
 
-def _array_lines(batches):
-    opened = False
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        lines = pdf["j"].astype(object).to_numpy()
-        prefix = ["[" if (i == 0 and not opened) else "," for i in range(len(lines))]
-        opened = True
-        yield pd.DataFrame({"value": [p + line for p, line in zip(prefix, lines)]})
-    yield pd.DataFrame({"value": ["]" if opened else "[]"]})
+def _array_lines():
+    """Per-partition function framing JSON documents as one array.
+
+    Built as a closure so it is shipped to the Python workers by value and
+    needs no installed copy of this package there.
+    """
+
+    def frame(batches):
+        opened = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            lines = pdf["j"].astype(object).to_numpy()
+            prefix = ["[" if (i == 0 and not opened) else "," for i in range(len(lines))]
+            opened = True
+            yield pd.DataFrame({"value": [p + line for p, line in zip(prefix, lines)]})
+        yield pd.DataFrame({"value": ["]" if opened else "[]"]})
+
+    return frame
 
 
 def write_json_arrays(df: DataFrame, path: str) -> None:
@@ -53,5 +62,5 @@ def write_json_arrays(df: DataFrame, path: str) -> None:
     docs = df.select(
         F.to_json(F.struct(*df.columns), {"dateFormat": DATE_FORMAT, "timestampFormat": TIMESTAMP_FORMAT}).alias("j")
     )
-    lines = docs.mapInPandas(_array_lines, schema="value string")
+    lines = docs.mapInPandas(_array_lines(), schema="value string")
     lines.write.mode("overwrite").text(path)
