@@ -31,6 +31,11 @@ def strict_date(c: Column | str) -> Column:
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / 86400).cast("int"))
+
+
 def in_list(c: Column | str, values: Iterable) -> Column:
     """Exact membership; null for a null value, so in a filter it fails.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amlwatch.functions.columns import half_up_ratio, strict_date
+from amlwatch.functions.columns import half_up_ratio, strict_date, utc_date
 
 QUALITY_CHECKS = (
     "no_null_amounts",
@@ -204,8 +204,9 @@ def late_arrivals(txns: DataFrame, max_delay_days: int = 7) -> DataFrame:
     Rows without a strict booking date are counted in ``rows`` but can be
     neither late nor on time; future-dated rows have a negative delay.
     """
-    delay = F.datediff(F.to_date("loaded_at"), strict_date("transaction_date"))
-    g = txns.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("load_month")).agg(
+    load_day = utc_date("loaded_at")
+    delay = F.datediff(load_day, strict_date("transaction_date"))
+    g = txns.groupBy(F.trunc(load_day, "month").alias("load_month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > max_delay_days).alias("late_rows"),
         F.max(F.when(delay > max_delay_days, delay)).alias("max_delay_days"),

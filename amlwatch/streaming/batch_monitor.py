@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from amlwatch.functions.columns import utc_date
 from amlwatch.operators.drift import run_monitoring
 from amlwatch.session import join_path, new_work_dir
 from amlwatch.sources.baseline_store import load_baseline, save_baseline
@@ -36,14 +37,14 @@ REPORT_COLUMNS = (
 
 def daily_reports(rows: DataFrame, baseline: DataFrame | None) -> DataFrame:
     """Monitor reports per load day of a batch DataFrame of feed rows."""
-    dated = rows if "load_date" in rows.columns else rows.withColumn("load_date", F.to_date("loaded_at"))
+    dated = rows if "load_date" in rows.columns else rows.withColumn("load_date", utc_date("loaded_at"))
     report, _ = run_monitoring(dated, baseline, by=["load_date"])
     return report.select(*REPORT_COLUMNS)
 
 
 def _process(spark: SparkSession, baseline: DataFrame | None, staging: str, reports: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("load_date", F.to_date("loaded_at"))
+        landed = batch.withColumn("load_date", utc_date("loaded_at"))
         # Cluster by day first so each day of the batch lands in one file, not one per task.
         (
             landed.repartition("load_date")

@@ -246,3 +246,17 @@ def test_alert_backlog_age(spark):
     got = {r.assigned_to: r for r in exposure.alert_backlog_age(al, "2024-04-10").collect()}
     assert got["AN-1"].open_alerts == 2 and got["AN-1"].max_age_days == 40 and got["AN-1"].over_age_limit == 2
     assert got[None].open_alerts == 1 and got[None].avg_age_days == 40.0
+
+
+def test_load_day_is_utc_whatever_the_session_zone(spark):
+    from amlwatch.functions.columns import utc_date
+
+    late_evening = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = txns(spark, [txn("T1", loaded=late_evening)])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("loaded_at").alias("d")).collect()[0].d == dt.date(2024, 3, 1)
+        assert quality.late_arrivals(df).collect()[0].load_month == dt.date(2024, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
