@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amlwatch import schemas
 from amlwatch.operators import risk, search
 from amlwatch.sources.tables import load_tables
 
 
-def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_scores(spark: SparkSession, tables_dir: str, scores_path: str | None = None) -> DataFrame:
+    """Risk scores: read from a stored table when ``scores_path`` is given, else computed."""
+    if scores_path:
+        return spark.read.schema(schemas.RISK_SCORES).parquet(scores_path)
     t = load_tables(spark, tables_dir)
     return risk.customer_risk_score(t.customers, t.txns, t.alerts)
 
 
+def store_risk_scores(spark: SparkSession, tables_dir: str, scores_path: str) -> DataFrame:
+    """Compute the risk scores once and store them as Parquet for the searches and lookups."""
+    risk_scores(spark, tables_dir).write.mode("overwrite").parquet(scores_path)
+    return risk_scores(spark, tables_dir, scores_path)
+
+
 def customer_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk_scores(spark, tables_dir).orderBy(
         F.col("composite_risk_score").desc_nulls_last(), "customer_id"
@@ -25,8 +35,8 @@ def risk_score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.risk_score_breakdown(t.customers, t.txns, t.alerts)
 
 
-def critical_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return risk.critical_customers(risk_scores(spark, tables_dir), k)
+def critical_customers(spark: SparkSession, tables_dir: str, k: int = 10, scores_path: str | None = None) -> DataFrame:
+    return risk.critical_customers(risk_scores(spark, tables_dir, scores_path), k)
 
 
 def risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,10 +52,15 @@ def risk_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_risk_scores(
-    spark: SparkSession, tables_dir: str, tier: str | None = None, segment: str | None = None, min_score=None
+    spark: SparkSession,
+    tables_dir: str,
+    tier: str | None = None,
+    segment: str | None = None,
+    min_score=None,
+    scores_path: str | None = None,
 ) -> DataFrame:
-    return search.search_risk_scores(risk_scores(spark, tables_dir), tier, segment, min_score)
+    return search.search_risk_scores(risk_scores(spark, tables_dir, scores_path), tier, segment, min_score)
 
 
-def lookup_risk_profiles(spark: SparkSession, tables_dir: str, ids) -> DataFrame:
-    return search.lookup_risk_profiles(risk_scores(spark, tables_dir), ids)
+def lookup_risk_profiles(spark: SparkSession, tables_dir: str, ids, scores_path: str | None = None) -> DataFrame:
+    return search.lookup_risk_profiles(risk_scores(spark, tables_dir, scores_path), ids)

@@ -44,3 +44,17 @@ def test_command_line(spark, data_root, capsys):
     assert main(["show", "risk_tier_counts", "--tables", small]) == 0
     assert "risk_tier" in capsys.readouterr().out
     assert main(["gate", "--tables", small]) == 1
+
+
+def test_stored_scores_serve_the_lookups(spark, sf001, workdir):
+    from amlwatch.plans import risk as risk_jobs
+
+    stored = risk_jobs.store_risk_scores(spark, sf001, workdir + "/scores")
+    assert rows_of(stored) == rows_of(risk_jobs.risk_scores(spark, sf001))
+    ids = ["C000000017", "C999999999"]
+    assert rows_of(risk_jobs.lookup_risk_profiles(spark, sf001, ids, scores_path=workdir + "/scores")) == rows_of(
+        risk_jobs.lookup_risk_profiles(spark, sf001, ids)
+    )
+    assert rows_of(risk_jobs.critical_customers(spark, sf001, scores_path=workdir + "/scores")) == rows_of(
+        risk_jobs.critical_customers(spark, sf001)
+    )
