@@ -13,7 +13,9 @@ vectorised kernel.  Only the first customer of a partition can have rows in
 earlier partitions that fall into its window; those corrections come from a
 per-partition summary and form a table of at most ``window_days`` rows per
 partition, which is broadcast back.  The data is shuffled once and
-checkpointed once, so both passes read the very same partitions.
+checkpointed once, so both passes read the very same partitions; the rows
+feeding the corrections are picked by a broadcast semi-join before they are
+counted, so no per-(customer, day) table of the whole feed is shuffled.
 """
 
 from __future__ import annotations
@@ -127,11 +129,9 @@ def rolling_velocity(
     ).withColumn("_pid", F.spark_partition_id())
     local = ranked.mapInPandas(_local_counts(window_days), schema=_OUT)
 
-    # Per-partition day counts: one row per (partition, customer, day).
-    g = ranked.groupBy("_pid", "customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
     # First (customer, day) of each partition: one row per partition.
     firsts = (
-        g.groupBy("_pid")
+        ranked.groupBy("_pid")
         .agg(F.min(F.struct("customer_id", "_day")).alias("_f"))
         .select(F.col("_pid").alias("_p"), F.col("_f.customer_id").alias("_c"), F.col("_f._day").alias("_d0"))
     )
@@ -142,6 +142,15 @@ def rolling_velocity(
     probe = firsts.select("_p", "_c", "_d0", F.explode(F.sequence(F.lit(0), F.lit(span))).alias("_j")).withColumn(
         "_x", F.col("_d0") - F.col("_j")
     )
+    # Keep just the rows some later partition probes (one key row per customer
+    # and day, with the last probing partition), then count them per partition.
+    keys = probe.groupBy("_c", "_x").agg(F.max("_p").alias("_pmax"))
+    probed = ranked.join(
+        F.broadcast(keys),
+        ranked["customer_id"].eqNullSafe(keys["_c"]) & (ranked["_day"] == keys["_x"]) & (ranked["_pid"] < keys["_pmax"]),
+        "left_semi",
+    )
+    g = probed.groupBy("_pid", "customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
     matched = g.join(
         F.broadcast(probe),
         g["customer_id"].eqNullSafe(probe["_c"]) & (g["_day"] == probe["_x"]) & (g["_pid"] < probe["_p"]),
