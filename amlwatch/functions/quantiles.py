@@ -136,8 +136,10 @@ def exact_quantiles(
         )
     )
 
-    # Picks are at most 2 x len(probs) rows per group.
-    picked = ranked.select("_pid", "_idx", "_v").join(picks, ["_pid", "_idx"])
+    # Picks are at most 2 x len(probs) rows per group (the groups are categories
+    # such as transaction types), so they are broadcast and the sorted rows are
+    # only scanned, never shuffled again.
+    picked = ranked.select("_pid", "_idx", "_v").join(F.broadcast(picks), ["_pid", "_idx"])
     values = picked.groupBy(*groups, "_i").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
