@@ -117,6 +117,7 @@ CASES = {
     "duplicate_deliveries": (lambda s, d, w: monitoring.duplicate_deliveries(s, d), {}),
     "late_arrivals": (lambda s, d, w: monitoring.late_arrivals(s, d), {}),
     "alert_backlog_age": (lambda s, d, w: reports.alert_backlog_age(s, d, AS_OF), {"as_of": "2025-01-31"}),
+    "channel_amount_shift": (lambda s, d, w: monitoring.channel_amount_shift(s, d, CUTOFF), CUT),
     "read_json_arrays": (_json_round_trip, {}),
 }
 
