@@ -260,3 +260,21 @@ def test_load_day_is_utc_whatever_the_session_zone(spark):
         assert quality.late_arrivals(df).collect()[0].load_month == dt.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_channel_amount_shift_flags_unit_defect(spark):
+    ref_at = dt.datetime(2024, 6, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [txn(f"R{i}", channel="Mobile App", amount=f"{100 + i}.00", loaded=ref_at) for i in range(40)]
+    rows += [txn(f"B{i}", channel="Branch", amount=f"{100 + i}.00", loaded=ref_at) for i in range(40)]
+    bad_day = dt.datetime(2024, 11, 5, 9, tzinfo=dt.timezone.utc)
+    ok_day = dt.datetime(2024, 11, 6, 9, tzinfo=dt.timezone.utc)
+    # made-up defect: Mobile App amounts delivered 100 times too large on one day
+    rows += [txn(f"M{i}", channel="Mobile App", amount=f"{(100 + i) * 100}.00", loaded=bad_day) for i in range(40)]
+    rows += [txn(f"N{i}", channel="Mobile App", amount=f"{100 + i}.00", loaded=ok_day) for i in range(40)]
+    rows += [txn(f"S{i}", channel="Branch", amount=f"{(100 + i) * 100}.00", loaded=ok_day) for i in range(5)]
+    df = txns(spark, rows)
+    cut = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    out = drift.channel_amount_shift(drift.reference_batch(df, cut), drift.current_batch(df, cut)).collect()
+    got = {(r.channel, r.load_date): r.shifted for r in out}
+    assert got == {("Mobile App", dt.date(2024, 11, 5)): True, ("Mobile App", dt.date(2024, 11, 6)): False,
+                   ("Branch", dt.date(2024, 11, 6)): False}
