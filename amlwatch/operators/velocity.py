@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,9 +151,23 @@ def rolling_velocity(
         "left_semi",
     )
     g = probed.groupBy("_pid", "customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    matched = g.join(
-        F.broadcast(probe),
-        g["customer_id"].eqNullSafe(probe["_c"]) & (g["_day"] == probe["_x"]) & (g["_pid"] < probe["_p"]),
+    # Rows of (customer, day) in partitions before each probing partition: a
+    # running sum over the counts and probes interleaved in partition order,
+    # so no count is paired with every probe of a day spread over partitions.
+    marks = g.select(
+        F.col("customer_id").alias("_c"), F.col("_day").alias("_x"), F.col("_pid").alias("_q"),
+        F.lit(1).alias("_kind"), "_n", F.lit(None).cast("int").alias("_p"), F.lit(None).cast("int").alias("_d0"),
+    ).unionByName(
+        probe.select(
+            "_c", "_x", F.col("_p").alias("_q"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_n"),
+            "_p", "_d0",
+        )
+    )
+    earlier = Window.partitionBy("_c", "_x").orderBy("_q", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    matched = (
+        marks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .where(F.col("_kind") == 0)
+        .select("_p", "_c", "_d0", "_x", F.col("_before").alias("_n"))
     )
     # Row of the head customer dated d0 + k: earlier rows dated d0 + k - span .. d0.
     sums = matched.groupBy("_p", "_c", "_d0").agg(
