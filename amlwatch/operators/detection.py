@@ -76,8 +76,9 @@ def derive_alerts(txns: DataFrame, dispositions: DataFrame | None = None) -> Dat
     The values come from the id's flagged row with the latest ``loaded_at``
     (ties: greatest amount, nulls last), so a re-sent or corrected record
     yields one alert.  ``alert_date`` is the strict transaction date.  An
-    optional ``dispositions`` table (``transaction_id, status, assigned_to``)
-    supplies review status and analyst; without it alerts are
+    optional ``dispositions`` table (``transaction_id, status, assigned_to``,
+    optionally ``decided_at``) supplies review status and analyst, the latest
+    decision per transaction when there are several; without it alerts are
     ``Under Review`` and unassigned.
     """
     latest = F.max_by(
@@ -101,7 +102,10 @@ def derive_alerts(txns: DataFrame, dispositions: DataFrame | None = None) -> Dat
     )
     if dispositions is None:
         return alerts
-    d = dispositions.select("transaction_id", F.col("status").alias("_s"), F.col("assigned_to").alias("_a"))
+    order = F.col("decided_at") if "decided_at" in dispositions.columns else F.lit(0)
+    d = dispositions.groupBy("transaction_id").agg(
+        F.max_by(F.struct(F.col("status").alias("_s"), F.col("assigned_to").alias("_a")), order).alias("_d")
+    ).select("transaction_id", "_d._s", "_d._a")
     return alerts.join(d, "transaction_id", "left").select(
         "alert_id",
         "transaction_id",

@@ -278,3 +278,13 @@ def test_channel_amount_shift_flags_unit_defect(spark):
     got = {(r.channel, r.load_date): r.shifted for r in out}
     assert got == {("Mobile App", dt.date(2024, 11, 5)): True, ("Mobile App", dt.date(2024, 11, 6)): False,
                    ("Branch", dt.date(2024, 11, 6)): False}
+
+
+def test_derive_alerts_with_dispositions(spark):
+    df = txns(spark, [txn("T1", flagged=True, reason="STRUCTURING"), txn("T2", flagged=True, reason="STRUCTURING")])
+    d = spark.createDataFrame(
+        [("T1", "Under Review", "AN-1", 1), ("T1", "Escalated to FINTRAC", "AN-2", 2)],
+        "transaction_id string, status string, assigned_to string, decided_at int",
+    )
+    out = {r.transaction_id: (r.status, r.assigned_to) for r in detection.derive_alerts(df, d).collect()}
+    assert out == {"T1": ("Escalated to FINTRAC", "AN-2"), "T2": ("Under Review", None)}
