@@ -24,6 +24,9 @@ from amlwatch.session import join_path, new_work_dir
 from amlwatch.sources.baseline_store import load_baseline, save_baseline
 from amlwatch.streaming.feed import read_feed_stream
 
+# Above this many touched days a batch reads the staging table once instead of per day.
+MAX_DAY_GLOBS = 32
+
 REPORT_COLUMNS = (
     "load_date",
     "total_records",
@@ -56,7 +59,14 @@ def _process(spark: SparkSession, baseline: DataFrame | None, staging: str, repo
         days = [r["load_date"] for r in landed.select("load_date").distinct().collect()]
         if not days:
             return
-        staged = spark.read.option("basePath", staging).parquet(staging).where(F.col("load_date").isin(days))
+        if len(days) <= MAX_DAY_GLOBS:
+            # A running stream touches a few days per batch: read only their
+            # folders, so the whole staging table is never listed.
+            day_paths = [join_path(staging, "batch_id=*", f"load_date={d.isoformat()}") for d in days]
+            staged = spark.read.option("basePath", staging).parquet(*day_paths)
+        else:
+            # A backfill touches many days: one listing, pruned by partition.
+            staged = spark.read.option("basePath", staging).parquet(staging).where(F.col("load_date").isin(days))
         out = daily_reports(staged.drop("batch_id"), baseline)
         # One report per touched day: a small table, one file per batch.
         out.coalesce(1).write.mode("overwrite").parquet(join_path(reports, f"batch_id={batch_id}"))

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from amlwatch.operators.drift import compute_baseline, reference_batch
@@ -107,7 +109,9 @@ def test_alert_feed_exactly_once_across_restarts(spark, sf001, workdir):
     assert rows_of(spark.read.parquet(out)) == rows_of(alert_feed.alert_rows(full))
 
 
-def test_batch_monitor_one_report_per_day_across_restarts(spark, sf001, workdir):
+@pytest.mark.parametrize("day_globs", [batch_monitor.MAX_DAY_GLOBS, 10_000])
+def test_batch_monitor_one_report_per_day_across_restarts(spark, sf001, workdir, monkeypatch, day_globs):
+    monkeypatch.setattr(batch_monitor, "MAX_DAY_GLOBS", day_globs)
     src, pieces = os.path.join(workdir, "src"), os.path.join(workdir, "pieces")
     os.makedirs(src)
     full = _split_feed(spark, sf001, pieces, pieces=3)
