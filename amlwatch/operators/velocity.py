@@ -224,3 +224,34 @@ def velocity_analysis(
         )
         .orderBy(F.col("max_daily_burst").desc(), F.col("customer_id"))
     )
+
+
+def velocity_alerts(
+    txns: DataFrame,
+    window_days: int = config.VELOCITY_WINDOW_DAYS,
+    threshold_count: int = config.VELOCITY_THRESHOLD_COUNT,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """One alert per customer and day on which the rolling count reached ``threshold_count``.
+
+    ``day_transactions`` is the customer's dated rows that day and
+    ``peak_rolling_count`` the largest rolling count reached that day.  The
+    rolling counts come from :func:`rolling_velocity`, so a very active
+    customer is never held by one task; the final grouping is by (customer,
+    day), a bounded key.
+    """
+    rv = rolling_velocity(txns, window_days, num_partitions)
+    per_day = rv.groupBy("customer_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("day_transactions"),
+        F.max("rolling_count").alias("peak_rolling_count"),
+    )
+    return (
+        per_day.where(F.col("peak_rolling_count") >= threshold_count)
+        .select(
+            "customer_id",
+            F.col("transaction_date").alias("alert_date"),
+            "day_transactions",
+            F.col("peak_rolling_count").cast("long").alias("peak_rolling_count"),
+        )
+        .orderBy("alert_date", "customer_id")
+    )

@@ -60,3 +60,13 @@ def cash_amount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def structuring_zone_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detection.structuring_zone_count(read_txns(spark, tables_dir))
+
+
+def velocity_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    window_days: int = config.VELOCITY_WINDOW_DAYS,
+    threshold_count: int = config.VELOCITY_THRESHOLD_COUNT,
+) -> DataFrame:
+    """One alert per customer-day whose seven-day rolling count reached the threshold."""
+    return velocity.velocity_alerts(read_txns(spark, tables_dir), window_days, threshold_count)

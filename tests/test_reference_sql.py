@@ -54,6 +54,7 @@ CASES = {
     "detect_structuring": (lambda s, d, w: detection.detect_structuring(s, d), {}),
     "rolling_velocity": (lambda s, d, w: detection.rolling_velocity(s, d), {}),
     "velocity_analysis": (lambda s, d, w: detection.velocity_analysis(s, d), {}),
+    "velocity_alerts": (lambda s, d, w: detection.velocity_alerts(s, d), {}),
     "amount_anomalies": (lambda s, d, w: detection.amount_anomalies(s, d), {}),
     "anomaly_rule_overlap": (lambda s, d, w: detection.anomaly_rule_overlap(s, d), {}),
     "cash_amount_bands": (lambda s, d, w: detection.cash_amount_bands(s, d), {}),
