@@ -53,3 +53,13 @@ def pep_exposure(customers: DataFrame, txns: DataFrame) -> DataFrame:
 
 def monthly_trend(txns: DataFrame) -> DataFrame:
     return run_report(txns.sparkSession, "monthly_trend", transactions=txns)
+
+
+VIEW_NAMES = ("customers", "transactions", "alerts")
+
+
+def register_views(customers: DataFrame, txns: DataFrame, alerts: DataFrame) -> None:
+    """Expose the three tables to SQL as temporary views ``customers``, ``transactions``, ``alerts``."""
+    customers.createOrReplaceTempView("customers")
+    txns.createOrReplaceTempView("transactions")
+    alerts.createOrReplaceTempView("alerts")

@@ -53,9 +53,6 @@ def aml_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return result
 
 
-VIEW_NAMES = ("customers", "transactions", "alerts")
-
-
 def sql_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register the SQL views, run the five reports as SQL and write each one.
 
@@ -63,10 +60,8 @@ def sql_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_work_dir(spark, "sql_report_suite")
     t = load_tables(spark, tables_dir)
-    t.customers.createOrReplaceTempView("customers")
-    t.txns.createOrReplaceTempView("transactions")
-    t.alerts.createOrReplaceTempView("alerts")
-    views = {name: spark.table(name) for name in VIEW_NAMES}
+    reports.register_views(t.customers, t.txns, t.alerts)
+    views = {name: spark.table(name) for name in reports.VIEW_NAMES}
     bindings = {
         "structuring_suspects": ("customers", "transactions"),
         "high_risk_jurisdiction": ("customers", "transactions"),

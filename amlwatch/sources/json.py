@@ -36,6 +36,14 @@ def read_alerts_json(spark: SparkSession, path: str) -> DataFrame:
     return read_json_arrays(spark, path, schemas.ALERTS)
 
 
+def read_transactions_json(spark: SparkSession, path: str) -> DataFrame:
+    return read_json_arrays(spark, path, schemas.TXNS)
+
+
+def read_customers_json(spark: SparkSession, path: str) -> DataFrame:
+    return read_json_arrays(spark, path, schemas.CUSTOMERS)
+
+
 def _array_lines():
     """Per-partition function framing JSON documents as one array.
 

@@ -126,3 +126,22 @@ def test_batch_monitor_one_report_per_day_across_restarts(spark, sf001, workdir,
     want = batch_monitor.daily_reports(full, baseline)
     assert got.count() == got.select("load_date").distinct().count()
     assert rows_of(got) == rows_of(want)
+
+
+def test_json_arrays_round_trip_of_transactions_and_customers(spark, sf001, workdir):
+    from amlwatch.sources.tables import read_customers
+
+    tx, cu = read_txns(spark, sf001), read_customers(spark, sf001)
+    json_io.write_json_arrays(tx.repartition(3), os.path.join(workdir, "t"))
+    json_io.write_json_arrays(cu.repartition(2), os.path.join(workdir, "c"))
+    assert rows_of(json_io.read_transactions_json(spark, os.path.join(workdir, "t"))) == rows_of(tx)
+    assert rows_of(json_io.read_customers_json(spark, os.path.join(workdir, "c"))) == rows_of(cu)
+
+
+def test_register_views(spark, sf001):
+    from amlwatch.operators.reports import register_views
+    from amlwatch.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    register_views(t.customers, t.txns, t.alerts)
+    assert spark.sql("SELECT count(*) AS n FROM transactions").collect()[0].n == t.txns.count()
