@@ -58,3 +58,15 @@ def test_stored_scores_serve_the_lookups(spark, sf001, workdir):
     assert rows_of(risk_jobs.critical_customers(spark, sf001, scores_path=workdir + "/scores")) == rows_of(
         risk_jobs.critical_customers(spark, sf001)
     )
+
+
+def test_command_line_monitor_modes(spark, data_root, workdir, capsys):
+    small = f"{data_root}/sf0.001"
+    baseline = workdir + "/baseline"
+    assert main(["monitor", "--tables", small, "--cutoff", "2024-07-01T00:00:00+00:00", "--baseline", baseline,
+                 "--set-baseline"]) == 0
+    assert main(["monitor", "--tables", small, "--cutoff", "2024-07-01T00:00:00+00:00", "--baseline", baseline,
+                 "--report", workdir + "/report"]) == 0
+    out = capsys.readouterr().out
+    assert "n_records" in out and "healthy" in out
+    assert spark.read.parquet(workdir + "/report/report").count() == 1
