@@ -25,29 +25,35 @@ def store_risk_scores(spark: SparkSession, tables_dir: str, scores_path: str) ->
 
 
 def customer_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composite risk score and tier of every customer, highest first."""
     return risk_scores(spark, tables_dir).orderBy(
         F.col("composite_risk_score").desc_nulls_last(), "customer_id"
     )
 
 
 def risk_score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving form of the score with its nested parts."""
     t = load_tables(spark, tables_dir)
     return risk.risk_score_breakdown(t.customers, t.txns, t.alerts)
 
 
 def critical_customers(spark: SparkSession, tables_dir: str, k: int = 10, scores_path: str | None = None) -> DataFrame:
+    """The k highest-scoring Critical customers."""
     return risk.critical_customers(risk_scores(spark, tables_dir, scores_path), k)
 
 
 def risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, average score and flagged rows per tier and segment."""
     return risk.risk_distribution(risk_scores(spark, tables_dir))
 
 
 def risk_tier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tier's share of its segment's customers."""
     return risk.risk_tier_share(risk_scores(spark, tables_dir))
 
 
 def risk_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per risk tier."""
     return risk.risk_tier_counts(risk_scores(spark, tables_dir))
 
 
@@ -59,8 +65,10 @@ def search_risk_scores(
     min_score=None,
     scores_path: str | None = None,
 ) -> DataFrame:
+    """Risk scores filtered by tier, segment and minimum score."""
     return search.search_risk_scores(risk_scores(spark, tables_dir, scores_path), tier, segment, min_score)
 
 
 def lookup_risk_profiles(spark: SparkSession, tables_dir: str, ids, scores_path: str | None = None) -> DataFrame:
+    """Risk profiles of the given customer ids."""
     return search.lookup_risk_profiles(risk_scores(spark, tables_dir, scores_path), ids)
