@@ -54,6 +54,11 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 @cache
 def encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker."""
@@ -161,5 +166,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces and their places in sequences of 4096 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(read(spark, tables_dir, "documents"), path))
+    return pack(token_pieces(read(spark, tables_dir, "documents"), tokenizer_file(tokenizer_dir)))
