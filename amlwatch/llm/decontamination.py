@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from amlwatch.llm.tables import read
 
 WINDOW = 10
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")  # as written, A-Z included
 _KEEP = bytes(
     b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
     for b in range(256)

@@ -118,28 +118,36 @@ def exchange(donor: list[int], taker: list[int], free: int, lengths: list[int])
             break
     return best
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Fewer bins by local search between underfull ones; stops at the least possible number."""
+def improve(bins: list[list[int]], lengths: list[int], capacity: int, neighbours: int = 32, sweeps: int = 5) -> list[list[int]]:
+    """Fewer bins by local search between underfull ones; stops at the least possible number.
+
+    Each sweep lets every underfull bin, emptiest first, give to the
+    ``neighbours`` next fuller ones.
+    """
     least = -(-sum(lengths) // capacity)
     fill = [sum(lengths[i] for i in b) for b in bins]
     alive = len(bins)
-    for donor in sorted(range(len(bins)), key=fill.__getitem__):
-        if alive <= least:
+    for _ in range(sweeps):
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=fill.__getitem__)
+        before = sum(f * f for f in fill)
+        for n, donor in enumerate(order):
+            if alive <= least:
+                return [b for b in bins if b]
+            for taker in order[n + 1 : n + 1 + neighbours]:
+                while 0 < fill[donor] <= fill[taker] < capacity and (
+                    found := exchange(bins[donor], bins[taker], capacity - fill[taker], lengths)
+                ):
+                    gift, back = found
+                    moved = sum(lengths[i] for i in gift) - sum(lengths[i] for i in back)
+                    bins[donor] = [i for i in bins[donor] if i not in gift] + back
+                    bins[taker] = [i for i in bins[taker] if i not in back] + gift
+                    fill[donor], fill[taker] = fill[donor] - moved, fill[taker] + moved
+            alive -= not bins[donor]
+        if sum(f * f for f in fill) == before:
             break
-        for taker in sorted((b for b in range(len(bins)) if b != donor and fill[donor] <= fill[b] < capacity), key=lambda b: fill[b]):
-            while bins[donor] and (found := exchange(bins[donor], bins[taker], capacity - fill[taker], lengths)):
-                gift, back = found
-                moved = sum(lengths[i] for i in gift) - sum(lengths[i] for i in back)
-                bins[donor] = [i for i in bins[donor] if i not in gift] + back
-                bins[taker] = [i for i in bins[taker] if i not in back] + gift
-                fill[donor], fill[taker] = fill[donor] - moved, fill[taker] + moved
-            if not bins[donor]:
-                alive -= 1
-                break
-        else:
-            break  # the emptiest sequence can't dissolve, so fuller ones can't either
     return [b for b in bins if b]
 
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with sequence_id and offset; no sequence holds more than ``capacity`` tokens.
 
