@@ -40,7 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder with ``schema``; empty fields are null."""
-    df = spark.read.options(**_COMMON, mode="PERMISSIVE", enforceSchema="false").schema(schema).csv(path)
+    df = spark.read.options(**_COMMON, mode="PERMISSIVE", enforceSchema="false", multiLine="true").schema(schema).csv(path)
     text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return df.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in df.columns]

@@ -54,6 +54,6 @@ def stream_alert_feed(spark: SparkSession, tables_dir: str, work_dir: str | None
     """Run the alert feed over the transaction files until caught up; return its output."""
     work_dir = work_dir or new_work_dir(spark, "stream_alert_feed")
     out = join_path(work_dir, "alerts")
-    q = start_alert_feed(spark, tables_dir, out, join_path(work_dir, "checkpoint"), file_glob="txns*.parquet")
+    q = start_alert_feed(spark, join_path(tables_dir, "txns*.parquet"), out, join_path(work_dir, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(out)

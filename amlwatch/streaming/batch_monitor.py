@@ -24,9 +24,6 @@ from amlwatch.session import join_path, new_work_dir
 from amlwatch.sources.baseline_store import load_baseline, save_baseline
 from amlwatch.streaming.feed import read_feed_stream
 
-# Above this many touched days a batch reads the staging table once instead of per day.
-MAX_DAY_GLOBS = 32
-
 REPORT_COLUMNS = (
     "load_date",
     "total_records",
@@ -48,9 +45,9 @@ def daily_reports(rows: DataFrame, baseline: DataFrame | None) -> DataFrame:
 def _process(spark: SparkSession, baseline: DataFrame | None, staging: str, reports: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("load_date", utc_date("loaded_at"))
-        # Cluster by day first so each day of the batch lands in one file, not one per task.
+        # Days are gathered to keep files few; a large day is split over several tasks.
         (
-            landed.repartition("load_date")
+            landed.hint("rebalance", "load_date")
             .write.mode("overwrite")
             .partitionBy("load_date")
             .parquet(join_path(staging, f"batch_id={batch_id}"))
@@ -59,14 +56,7 @@ def _process(spark: SparkSession, baseline: DataFrame | None, staging: str, repo
         days = [r["load_date"] for r in landed.select("load_date").distinct().collect()]
         if not days:
             return
-        if len(days) <= MAX_DAY_GLOBS:
-            # A running stream touches a few days per batch: read only their
-            # folders, so the whole staging table is never listed.
-            day_paths = [join_path(staging, "batch_id=*", f"load_date={d.isoformat()}") for d in days]
-            staged = spark.read.option("basePath", staging).parquet(*day_paths)
-        else:
-            # A backfill touches many days: one listing, pruned by partition.
-            staged = spark.read.option("basePath", staging).parquet(staging).where(F.col("load_date").isin(days))
+        staged = spark.read.option("basePath", staging).parquet(staging).where(F.col("load_date").isin(days))
         out = daily_reports(staged.drop("batch_id"), baseline)
         # One report per touched day: a small table, one file per batch.
         out.coalesce(1).write.mode("overwrite").parquet(join_path(reports, f"batch_id={batch_id}"))
@@ -109,6 +99,6 @@ def stream_batch_monitor(
 ) -> DataFrame:
     """Run the monitor over the transaction files until caught up; return the day reports."""
     work_dir = work_dir or new_work_dir(spark, "stream_batch_monitor")
-    q = start_batch_monitor(spark, tables_dir, baseline, work_dir, file_glob="txns*.parquet")
+    q = start_batch_monitor(spark, join_path(tables_dir, "txns*.parquet"), baseline, work_dir)
     q.awaitTermination()
     return read_reports(spark, work_dir)

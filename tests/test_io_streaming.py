@@ -6,11 +6,9 @@ import datetime as dt
 import os
 import shutil
 
-import pytest
-
 from pyspark.sql import functions as F
 
-from amlwatch.operators.drift import compute_baseline, reference_batch
+from amlwatch.operators.drift import amount_psi, compute_baseline, reference_batch
 from amlwatch.sources import csv as csv_io
 from amlwatch.sources import json as json_io
 from amlwatch.sources.baseline_store import load_baseline, save_baseline
@@ -109,9 +107,7 @@ def test_alert_feed_exactly_once_across_restarts(spark, sf001, workdir):
     assert rows_of(spark.read.parquet(out)) == rows_of(alert_feed.alert_rows(full))
 
 
-@pytest.mark.parametrize("day_globs", [batch_monitor.MAX_DAY_GLOBS, 10_000])
-def test_batch_monitor_one_report_per_day_across_restarts(spark, sf001, workdir, monkeypatch, day_globs):
-    monkeypatch.setattr(batch_monitor, "MAX_DAY_GLOBS", day_globs)
+def test_batch_monitor_one_report_per_day_across_restarts(spark, sf001, workdir):
     src, pieces = os.path.join(workdir, "src"), os.path.join(workdir, "pieces")
     os.makedirs(src)
     full = _split_feed(spark, sf001, pieces, pieces=3)
@@ -145,3 +141,25 @@ def test_register_views(spark, sf001):
     t = load_tables(spark, sf001)
     register_views(t.customers, t.txns, t.alerts)
     assert spark.sql("SELECT count(*) AS n FROM transactions").collect()[0].n == t.txns.count()
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, workdir):
+    txns = spark.read.parquet(f"{sf001}/txns.parquet")
+    txns.repartition(3).write.parquet(f"{workdir}/txns.parquet")
+    alerts = alert_feed.stream_alert_feed(spark, workdir, f"{workdir}/alerts")
+    assert alerts.count() == alert_feed.stream_alert_feed(spark, sf001, f"{workdir}/single").count() > 0
+    reports = batch_monitor.stream_batch_monitor(spark, workdir, None, f"{workdir}/monitor")
+    assert reports.agg({"total_records": "sum"}).first()[0] == txns.count()
+
+
+def test_csv_keeps_line_breaks_inside_texts(spark, workdir):
+    # Made-up texts that a CSV file has to quote.
+    rows = [(1, "a\nb"), (2, 'say "x"'), (3, "back\\slash"), (4, None), (5, "plain, comma")]
+    df = spark.createDataFrame(rows, "id int, t string")
+    csv_io.write_csv(df, f"{workdir}/texts")
+    assert sorted(csv_io.read_csv(spark, f"{workdir}/texts", df.schema).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_stability_index_of_an_empty_batch_is_null(spark, sf001):
+    txns = spark.read.parquet(f"{sf001}/txns.parquet")
+    assert amount_psi(txns, txns.limit(0)).first()["psi"] is None
