@@ -62,7 +62,9 @@ class Windows:
         ids = np.fromiter((get(w, 0) for w in words), np.uint64, len(words))
         hit, items = np.zeros(len(words), bool), set()
         for length, known in self.hashes.items():
-            for i in np.flatnonzero(np.isin(rolling(ids, length), known)).tolist():
+            hashes = rolling(ids, length)
+            nearest = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)]
+            for i in np.flatnonzero(nearest == hashes).tolist():
                 if found := self.items.get(tuple(ids[i : i + length].tolist())):
                     hit[i : i + length] = True
                     items |= found
