@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HELD_ROWS = 100_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -22,3 +25,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(shared)
     return df.checkpoint(eager=True)
+
+
+def held_if_small(df: DataFrame, max_rows: int = MAX_HELD_ROWS) -> DataFrame:
+    """``df`` computed once and marked for broadcast if it has at most ``max_rows`` rows.
+
+    A larger result is returned as it came, for Spark to join by a shuffle.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    return df if len(rows) > max_rows else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -2,163 +2,99 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, which breaks once a group (one transaction type, or a whole
-batch) holds billions of amounts.  ``exact_quantiles`` instead selects order
-statistics from a distributed sort:
-
-1. range-partition the values by (group, value) and sort each partition, so
-   a large group is spread over many partitions, and checkpoint the result so
-   every later step reads the same partitions;
-2. count each group's rows per partition (a small table: partitions x groups);
-3. turn the counts into each partition's starting rank within its group and
-   locate, for every wanted rank, the partition and the offset that hold it;
-4. pick those rows from the same sorted data and interpolate linearly
-   between the order statistics at floor(p*(n-1)) and ceil(p*(n-1)).
-
-The big data is shuffled once; everything else runs on tables whose size is
-bounded by partitions x groups x quantiles.  Decimal inputs give exact
-decimal quantiles, so fences and bin edges compare exactly with amounts.
+batch) holds billions of amounts.  ``exact_quantiles`` counts instead:
+
+1. count each group's rows by coarse bucket of the value; running totals show
+   which buckets hold the wanted ranks;
+2. count the exact values inside those buckets only, and interpolate linearly
+   between the values at floor(p*(n-1)) and ceil(p*(n-1)).
+
+Both passes combine before their shuffle, so neither a frequent value nor a
+large group reaches one task as rows.  Decimal inputs give exact decimal
+quantiles, so fences and bin edges compare exactly with amounts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from amlwatch.functions.materialize import checkpointed
-
-_LOW33 = (1 << 33) - 1
-
+from amlwatch.functions.materialize import held_if_small
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Buckets per factor e in the value: each spans about 0.4% of it.
+BUCKETS_PER_E = 256
 
 
 def quantile_col(i: int) -> str:
     return f"q{i}"
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    num_partitions: int | None = None,
-) -> DataFrame:
+def _bucket(value: str) -> Column:
+    """A whole number that never falls as the (finite) value grows."""
+    v = F.col(value).cast("double")
+    return F.floor(F.signum(v) * F.log1p(F.abs(v)) * BUCKETS_PER_E)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
     Null values are ignored; null group values form a group of their own.
     Returns one row per group that has values (exactly one row when there are
     no group columns, with null quantiles if there are no values), holding the
     group columns, ``n`` (non-null values) and ``q0..q{k-1}`` in the order of
-    ``probs``.  The work runs when the function is called; the small result
-    is materialised.  The quantile of ``p`` is the value at position ``p*(n-1)``
-    counted from 0, interpolating between neighbours, as in NumPy's default.
+    ``probs``.  The work runs when the function is called.  The quantile of
+    ``p`` is the value at position ``p*(n-1)`` counted from 0, interpolating
+    between neighbours, as in NumPy's default.
     """
     groups = list(group_cols)
-    # _tie splits a value repeated across a large share of the rows over many
-    # range partitions; the order among equal values changes no quantile.
-    vals = (
-        df.select(*groups, F.col(value).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .withColumn("_tie", F.monotonically_increasing_id())
+    places = [F.lit(Decimal(repr(float(p)))).cast("decimal(20,10)") * (F.col("n") - 1) for p in probs]
+    ranks = [(F.floor(place).cast("long"), F.ceil(place).cast("long")) for place in places]
+
+    def here(rank: Column) -> Column:
+        """Whether a row of counts ending at rank ``_end`` covers ``rank``."""
+        return (rank >= F.col("_end") - F.col("_rows")) & (rank < F.col("_end"))
+
+    rows = df.select(*groups, F.col(value).alias("_v"), _bucket(value).alias("_bucket")).where(F.col("_v").isNotNull())
+    buckets = (
+        rows.groupBy(*groups, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_end", F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_bucket")))
+        .withColumn("n", F.sum("_rows").over(Window.partitionBy(*groups)))
     )
-    n_parts = _partitions(df, num_partitions)
-
-    # One range shuffle, materialised so that the segment counts and the picks
-    # below read identical partitions.
-    ranked = (
-        checkpointed(
-            vals.repartitionByRange(n_parts, *groups, "_v", "_tie").sortWithinPartitions(*groups, "_v", "_tie")
+    wanted = held_if_small(
+        buckets.where(reduce(or_, [here(rank) for pair in ranks for rank in pair])).select(
+            *[F.col(g).alias(f"_w_{g}") for g in groups],
+            F.col("_bucket").alias("_w_bucket"),
+            (F.col("_end") - F.col("_rows")).alias("_start"),
+            "n",
         )
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33).cast("int"))
-        .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW33)))
     )
-
-    # Rows and first local index of every (partition, group) segment, and the
-    # group's rank at which each segment starts.
-    seg = ranked.groupBy("_pid", *groups).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first")
+    same = [F.col(g).eqNullSafe(F.col(f"_w_{g}")) for g in groups] + [F.col("_bucket") == F.col("_w_bucket")]
+    values = (
+        rows.join(wanted, same)
+        .groupBy(*groups, "_bucket", "_start", "n", "_v")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_end", F.col("_start") + F.sum("_rows").over(Window.partitionBy(*groups, "_bucket").orderBy("_v")))
     )
-    by_group = Window.partitionBy(*groups).orderBy("_pid")
-    seg = seg.withColumn(
-        "_start",
-        F.coalesce(F.sum("_cnt").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).withColumn("n", F.sum("_cnt").over(Window.partitionBy(*groups)))
-
-    # Wanted ranks: floor and ceil of p*(n-1) per group and probability.
-    sizes = seg.select(*groups, "n").dropDuplicates(groups) if groups else seg.select("n").limit(1)
-    prob_rows = F.array(
-        *[
-            F.struct(F.lit(i).alias("_i"), F.lit(Decimal(repr(float(p)))).cast("decimal(20,10)").alias("_p"))
-            for i, p in enumerate(probs)
-        ]
-    )
-    targets = (
-        sizes.select(*groups, "n", F.explode(prob_rows).alias("_t"))
-        .select(*groups, "n", "_t._i", (F.col("_t._p") * (F.col("n") - 1)).alias("_pos"))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    )
-    wanted = targets.select(*groups, "_i", F.explode(F.array(
-        F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_rank")),
-        F.struct(F.lit(1).alias("_side"), F.col("_hi").alias("_rank")),
-    )).alias("_w")).select(*groups, "_i", "_w._side", "_w._rank")
-
-    # Locate each wanted rank's segment without pairing every segment with
-    # every rank: interleave both in rank order and carry the last segment.
-    marks = seg.select(
-        *groups, F.col("_start").alias("_rank"), F.lit(0).alias("_kind"), "_pid", "_first", "_start",
-        F.lit(None).cast("int").alias("_i"), F.lit(None).cast("int").alias("_side"),
-    ).unionByName(
-        wanted.select(
-            *groups, "_rank", F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_pid"),
-            F.lit(None).cast("long").alias("_first"), F.lit(None).cast("long").alias("_start"), "_i", "_side",
-        )
-    )
-    carry = Window.partitionBy(*groups).orderBy("_rank", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    picks = (
-        marks.withColumn("_seg_pid", F.last("_pid", ignorenulls=True).over(carry))
-        .withColumn("_seg_first", F.last("_first", ignorenulls=True).over(carry))
-        .withColumn("_seg_start", F.last("_start", ignorenulls=True).over(carry))
-        .where(F.col("_kind") == 1)
-        .select(
-            *groups, "_i", "_side",
-            F.col("_seg_pid").alias("_pid"),
-            (F.col("_seg_first") + F.col("_rank") - F.col("_seg_start")).alias("_idx"),
-        )
-    )
-
-    # Picks are at most 2 x len(probs) rows per group (the groups are categories
-    # such as transaction types), so they are broadcast and the sorted rows are
-    # only scanned, never shuffled again.
-    picked = ranked.select("_pid", "_idx", "_v").join(F.broadcast(picks), ["_pid", "_idx"])
-    values = picked.groupBy(*groups, "_i").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
-    )
-    t = targets.select(*groups, F.col("_i").alias("_ti"), "_frac", "n").alias("t")
-    v = values.alias("v")
-    cond = [F.col(f"v.{g}").eqNullSafe(F.col(f"t.{g}")) for g in groups] + [F.col("v._i") == F.col("t._ti")]
-    interp = v.join(t, cond).select(
-        *[F.col(f"v.{g}").alias(g) for g in groups], F.col("v._i").alias("_i"), "_vlo", "_vhi", "_frac", "n"
-    )
-    qv = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    interp = interp.withColumn("_q", qv)
-    out = interp.groupBy(*groups).agg(
+    picked = values.groupBy(*groups).agg(
         F.max("n").alias("n"),
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(quantile_col(i)) for i in range(len(probs))],
+        *[
+            F.max(F.when(here(rank), F.col("_v"))).alias(f"_{side}{i}")
+            for i, pair in enumerate(ranks)
+            for side, rank in zip(("lo", "hi"), pair)
+        ],
     )
-    # The result is groups x quantiles; materialise it so that every scalar
-    # subquery or join reading it does not rerun the selection.
-    return checkpointed(out.coalesce(1))
+    between = [
+        F.col(f"_lo{i}") + (place - ranks[i][0]) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, place in enumerate(places)
+    ]
+    # Held, so that the scalar subqueries and joins reading it do not rerun the counts.
+    return held_if_small(picked.select(*groups, "n", *[q.alias(quantile_col(i)) for i, q in enumerate(between)]))
 
 
 def approx_quantiles(
@@ -180,4 +116,3 @@ def approx_quantiles(
     arr = F.percentile_approx(v, [float(p) for p in probs], accuracy)
     agg = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), arr.alias("_qs"))
     return agg.select(*groups, "n", *[F.col("_qs")[i].alias(quantile_col(i)) for i in range(len(probs))])
-

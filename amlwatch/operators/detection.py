@@ -19,6 +19,7 @@ from amlwatch.functions.columns import (
     money_sum,
     strict_date,
 )
+from amlwatch.functions.materialize import held_if_small
 from amlwatch.functions.quantiles import approx_quantiles, exact_quantiles
 
 AMOUNT = "amount_cad"
@@ -102,7 +103,8 @@ def derive_alerts(txns: DataFrame, dispositions: DataFrame | None = None) -> Dat
     )
     if dispositions is None:
         return alerts
-    order = F.col("decided_at") if "decided_at" in dispositions.columns else F.lit(0)
+    decided = ["decided_at"] if "decided_at" in dispositions.columns else []
+    order = F.struct(*decided, "status", "assigned_to")  # a fixed choice among decisions of the same moment
     d = dispositions.groupBy("transaction_id").agg(
         F.max_by(F.struct(F.col("status").alias("_s"), F.col("assigned_to").alias("_a")), order).alias("_d")
     ).select("transaction_id", "_d._s", "_d._a")
@@ -200,7 +202,9 @@ def cash_amount_bands(txns: DataFrame) -> DataFrame:
 
 def structuring_zone_count(txns: DataFrame) -> DataFrame:
     """Number of cash rows with 9,500 <= amount < 10,000."""
-    return txns.agg(F.count_if(is_cash() & structuring_zone(F.col(AMOUNT))).cast("long").alias("zone_txns"))
+    lo = _dec(Decimal(config.REPORTING_THRESHOLD) - Decimal(config.STRUCTURING_WINDOW))
+    zone = is_cash() & (F.col(AMOUNT) >= lo) & (F.col(AMOUNT) < _dec(config.REPORTING_THRESHOLD))
+    return txns.where(zone).agg(F.count(F.lit(1)).alias("zone_txns"))
 
 
 ANOMALY_COLUMNS = (
@@ -216,8 +220,7 @@ ANOMALY_COLUMNS = (
 def _outliers(txns: DataFrame, fences: DataFrame) -> DataFrame:
     t = txns.where(F.col(AMOUNT).isNotNull()).alias("t")
     f = fences.alias("f")
-    # One fence row per transaction type, a category.
-    joined = t.join(F.broadcast(f), F.col("t.transaction_type").eqNullSafe(F.col("f.transaction_type")))
+    joined = t.join(f, F.col("t.transaction_type").eqNullSafe(F.col("f.transaction_type")))
     amt = F.col(f"t.{AMOUNT}")
     out = joined.where((amt < F.col("f._lower")) | (amt > F.col("f._upper")))
     return out.select(*[F.col(f"t.{c}").alias(c) for c in ANOMALY_COLUMNS], F.lit(True).alias("is_anomaly")).orderBy(
@@ -225,35 +228,23 @@ def _outliers(txns: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
-# Below this many rows a type's quartiles come from its sorted amounts: the
-# sketch's rank error would exceed a rank, and the list is bounded.
-SMALL_GROUP = 1000
-
-
 def _sketch_quartiles(txns: DataFrame) -> DataFrame:
     """Quartiles that are amounts of the group at ranks close to 0.25*n and 0.75*n.
 
-    Large types use Spark's mergeable sketch (memory bounded by its accuracy);
-    types with fewer than SMALL_GROUP rows take the amounts at ranks
-    round(0.25*n) and round(0.75*n) from a sorted list of at most that size.
+    The sketch rounds ranks down, by up to a rank.  It is therefore asked for a
+    few probabilities from each quartile upwards, and the amount whose rank
+    lies nearest is taken.
     """
-    priced = txns.where(F.col(AMOUNT).isNotNull()).select("transaction_type", AMOUNT)
-    sizes = priced.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("_n"))
-    # One size row per transaction type, a category.
-    tagged = priced.alias("p").join(
-        F.broadcast(sizes.alias("s")), F.col("p.transaction_type").eqNullSafe(F.col("s.transaction_type"))
-    ).select("p.transaction_type", f"p.{AMOUNT}", "_n")
-    large = approx_quantiles(tagged.where(F.col("_n") >= SMALL_GROUP), AMOUNT, [0.25, 0.75], ["transaction_type"])
-    small = tagged.where(F.col("_n") < SMALL_GROUP).groupBy("transaction_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.col(AMOUNT).cast("double"))).alias("_s")
-    )
+    quartiles, steps = (0.25, 0.75), (0.0, 0.005, 0.01, 0.015, 0.02)
+    asked = [round(p + step, 3) for p in quartiles for step in steps]
+    found = approx_quantiles(txns, AMOUNT, asked, ["transaction_type"])
 
-    def at(p):
-        rank = F.least(F.round(F.col("n") * p).cast("int"), F.col("n") - 1)
-        return F.element_at("_s", (rank + 1).cast("int"))
+    def nearest(k: int) -> Column:
+        options = range(k * len(steps), (k + 1) * len(steps))
+        away = [F.abs(F.ceil(F.col("n") * asked[i]) - 1 - F.col("n") * quartiles[k]).cast("double") for i in options]
+        return F.array_min(F.array(*[F.struct(a.alias("away"), F.col(f"q{i}").alias("at")) for a, i in zip(away, options)]))["at"]
 
-    small = small.select("transaction_type", "n", at(0.25).alias("q0"), at(0.75).alias("q1"))
-    return large.unionByName(small)
+    return held_if_small(found.select("transaction_type", "n", nearest(0).alias("q0"), nearest(1).alias("q1")))
 
 
 def amount_fences(txns: DataFrame, lower=config.IQR_LOWER, upper=config.IQR_UPPER, approx: bool = False) -> DataFrame:

@@ -12,5 +12,5 @@ days AS (
 SELECT d.channel, d.load_date, d.rows, d.median_amount, b.baseline_median,
        CASE WHEN b.baseline_median > 0 THEN d.median_amount / b.baseline_median END AS ratio,
        coalesce(d.median_amount / b.baseline_median >= 5.0 OR d.median_amount / b.baseline_median <= 0.2, false)
-         AND coalesce(b.baseline_median > 0, false) AND d.rows >= 30 AS shifted
+         AND coalesce(b.baseline_median > 0, false) AS shifted
 FROM days d LEFT JOIN base b ON d.channel IS NOT DISTINCT FROM b.channel

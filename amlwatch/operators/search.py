@@ -43,10 +43,13 @@ def transaction_predicate(
     if type is not None:
         cond = cond & (F.col("transaction_type") == F.lit(type))
     d = strict_date("transaction_date")
+    # ISO dates sort as text, and only a text range reaches the Parquet scan.
     if date_from is not None:
-        cond = cond & (d >= F.lit(_as_date(date_from)))
+        day = _as_date(date_from)
+        cond = cond & (F.col("transaction_date") >= day.isoformat()) & (d >= F.lit(day))
     if date_to is not None:
-        cond = cond & (d <= F.lit(_as_date(date_to)))
+        day = _as_date(date_to)
+        cond = cond & (F.col("transaction_date") <= day.isoformat()) & (d <= F.lit(day))
     return cond
 
 

@@ -21,12 +21,13 @@ def dated_rows(txns: DataFrame) -> DataFrame:
 def monthly_type_trends(txns: DataFrame, year: int | None = None) -> DataFrame:
     """Rows, amount and flag rate per calendar month and transaction type.
 
-    With ``year`` only that calendar year is kept; the bound is a date range,
-    so it is pushed down as a filter before the aggregation.
+    With ``year`` only that calendar year is kept.  ISO dates sort as text, so
+    the bound is a text range that reaches the Parquet scan.
     """
-    d = dated_rows(txns)
     if year is not None:
-        d = d.where(F.col("txn_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
+        first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
+        txns = txns.where(F.col("transaction_date").between(first.isoformat(), last.isoformat()))
+    d = dated_rows(txns)
     g = d.groupBy(F.trunc("txn_date", "month").alias("month"), "transaction_type").agg(
         F.count(F.lit(1)).alias("txn_count"),
         money_sum("amount_cad").alias("total_amount"),

@@ -203,25 +203,39 @@ def rolling_velocity(
     )
 
 
+def daily_velocity(txns: DataFrame, window_days: int = config.VELOCITY_WINDOW_DAYS) -> DataFrame:
+    """Per customer and day with dated rows: their number, and the largest rolling count that day.
+
+    A customer has at most one row per calendar day here, however active they
+    are, so the window over them stays small.
+    """
+    window = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(1 - window_days, 0)
+    return (
+        txns.select("customer_id", F.unix_date(strict_date("transaction_date")).alias("_day"))
+        .where(F.col("_day").isNotNull())
+        .groupBy("customer_id", "_day")
+        .agg(F.count(F.lit(1)).alias("day_transactions"))
+        .withColumn("peak_rolling_count", F.sum("day_transactions").over(window))
+    )
+
+
 def velocity_analysis(
     txns: DataFrame,
     window_days: int = config.VELOCITY_WINDOW_DAYS,
     threshold_count: int = config.VELOCITY_THRESHOLD_COUNT,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Customers whose rolling count reaches ``threshold_count``.
 
     ``max_daily_burst`` is the largest such count and ``high_velocity_days``
     the number of rows that reached it (rows, not distinct days).
     """
-    rv = rolling_velocity(txns, window_days, num_partitions)
+    # A day's rolling counts are consecutive numbers that end at its peak.
+    reached = F.least(F.col("day_transactions"), F.col("peak_rolling_count") - threshold_count + 1)
     return (
-        rv.where(F.col("rolling_count") >= threshold_count)
+        daily_velocity(txns, window_days)
+        .where(F.col("peak_rolling_count") >= threshold_count)
         .groupBy("customer_id")
-        .agg(
-            F.max("rolling_count").cast("long").alias("max_daily_burst"),
-            F.count(F.lit(1)).cast("long").alias("high_velocity_days"),
-        )
+        .agg(F.max("peak_rolling_count").alias("max_daily_burst"), F.sum(reached).alias("high_velocity_days"))
         .orderBy(F.col("max_daily_burst").desc(), F.col("customer_id"))
     )
 
@@ -230,28 +244,17 @@ def velocity_alerts(
     txns: DataFrame,
     window_days: int = config.VELOCITY_WINDOW_DAYS,
     threshold_count: int = config.VELOCITY_THRESHOLD_COUNT,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """One alert per customer and day on which the rolling count reached ``threshold_count``.
 
     ``day_transactions`` is the customer's dated rows that day and
-    ``peak_rolling_count`` the largest rolling count reached that day.  The
-    rolling counts come from :func:`rolling_velocity`, so a very active
-    customer is never held by one task; the final grouping is by (customer,
-    day), a bounded key.
+    ``peak_rolling_count`` the largest rolling count reached that day.
     """
-    rv = rolling_velocity(txns, window_days, num_partitions)
-    per_day = rv.groupBy("customer_id", "transaction_date").agg(
-        F.count(F.lit(1)).alias("day_transactions"),
-        F.max("rolling_count").alias("peak_rolling_count"),
-    )
     return (
-        per_day.where(F.col("peak_rolling_count") >= threshold_count)
+        daily_velocity(txns, window_days)
+        .where(F.col("peak_rolling_count") >= threshold_count)
         .select(
-            "customer_id",
-            F.col("transaction_date").alias("alert_date"),
-            "day_transactions",
-            F.col("peak_rolling_count").cast("long").alias("peak_rolling_count"),
+            "customer_id", F.date_from_unix_date("_day").alias("alert_date"), "day_transactions", "peak_rolling_count"
         )
         .orderBy("alert_date", "customer_id")
     )

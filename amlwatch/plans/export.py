@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,15 +87,19 @@ def statistical_review(spark: SparkSession, export_dir: str, out_dir: str | None
     """Summary figures of the statistical review over an export's CSV folders.
 
     Reads transactions, customers and risk scores from the headered CSV
-    written by :func:`aml_export` with typed date, amount and flag, writes the
-    four chart tables and the one-row summary, and returns the summary.
+    written by :func:`aml_export` with typed date, amount and flag.  Fails if a
+    customer has no score.  Writes the four chart tables and the one-row
+    summary, and returns the summary.
     """
     out_dir = out_dir or new_work_dir(spark, "statistical_review")
-    # Parsed once for the job's six aggregates; released when the job has written its tables.
-    txns = csv_io.read_transactions_csv(spark, join_path(export_dir, "transactions")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Parsed once: the aggregates below read the typed copy, and only the columns they need.
+    typed = join_path(out_dir, "transactions")
+    csv_io.read_transactions_csv(spark, join_path(export_dir, "transactions")).write.mode("overwrite").parquet(typed)
+    txns = spark.read.parquet(typed)
     scores = csv_io.read_risk_scores_csv(spark, join_path(export_dir, "customer_risk_scores"))
+    customers = csv_io.read_customers_csv(spark, join_path(export_dir, "customers"))
+    if unscored := customers.join(scores, "customer_id", "left_anti").count():
+        raise ValueError(f"{unscored} customer records have no risk score; export the tables again")
     charts = {
         "amount_histogram": trends.amount_histogram(txns),
         "monthly_totals": trends.monthly_totals(txns),
@@ -119,7 +122,6 @@ def statistical_review(spark: SparkSession, export_dir: str, out_dir: str | None
     )
     summary_path = join_path(out_dir, "review_summary")
     summary.write.mode("overwrite").parquet(summary_path)
-    txns.unpersist()
     return spark.read.parquet(summary_path)
 
 

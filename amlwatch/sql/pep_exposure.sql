@@ -17,7 +17,6 @@ activity AS (
          max(amount_cad) AS largest_single_txn,
          count(DISTINCT counterparty_country) AS distinct_countries
   FROM {transactions}
-  WHERE customer_id IN (SELECT customer_id FROM pep)
   GROUP BY customer_id
 )
 SELECT p.customer_id,

@@ -277,7 +277,7 @@ def test_channel_amount_shift_flags_unit_defect(spark):
     out = drift.channel_amount_shift(drift.reference_batch(df, cut), drift.current_batch(df, cut)).collect()
     got = {(r.channel, r.load_date): r.shifted for r in out}
     assert got == {("Mobile App", dt.date(2024, 11, 5)): True, ("Mobile App", dt.date(2024, 11, 6)): False,
-                   ("Branch", dt.date(2024, 11, 6)): False}
+                   ("Branch", dt.date(2024, 11, 6)): True}  # five rows suffice; the rows column tells how many
 
 
 def test_derive_alerts_with_dispositions(spark):

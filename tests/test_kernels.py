@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from amlwatch.functions.quantiles import approx_quantiles, exact_quantiles
-from amlwatch.operators.velocity import rolling_velocity
+from amlwatch.operators.velocity import rolling_velocity, velocity_analysis
 from frames import txn, txns
 
 
@@ -91,7 +91,7 @@ def test_exact_quantiles_match_numpy(spark, parts):
     rows += [txn("S1", ttype="Solo", amount="42.00"), txn("N1", ttype="ACH", amount=None)]
     df = txns(spark, rows)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]
-    got = exact_quantiles(df, "amount_cad", probs, ["transaction_type"], num_partitions=parts).collect()
+    got = exact_quantiles(df.repartition(parts), "amount_cad", probs, ["transaction_type"]).collect()
     groups = defaultdict(list)
     for r in rows:
         if r[5] is not None:
@@ -124,21 +124,30 @@ def test_checkpoint_dir_is_shared(spark):
 
 
 def test_exact_quantiles_with_a_hot_value(spark):
-    # a third of the rows share one amount; quantiles must stay exact and the value must not pin one partition
+    # A third of the rows share one amount; quantiles must stay exact.
     rows = [txn(f"H{i}", amount="9500.00") for i in range(600)] + [txn(f"T{i}", amount=f"{i}.00") for i in range(1200)]
-    df = txns(spark, rows)
     probs = [0.1, 0.5, 0.9, 0.99]
-    got = exact_quantiles(df, "amount_cad", probs, num_partitions=12).collect()[0]
+    got = exact_quantiles(txns(spark, rows).repartition(12), "amount_cad", probs).collect()[0]
     vals = [float(r[5]) for r in rows]
     for i, p in enumerate(probs):
         assert float(got[f"q{i}"]) == pytest.approx(_np_quantile(vals, p), abs=1e-9)
-    spread = (
-        df.select(F.col("amount_cad").alias("_v"))
-        .withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(12, "_v", "_tie")
-        .where(F.col("_v") == 9500)
-        .select(F.spark_partition_id().alias("p"))
-        .distinct()
-        .count()
-    )
-    assert spread > 1
+
+
+def test_quantiles_and_joins_agree_beyond_the_broadcast_bound(spark, monkeypatch):
+    rows = [txn(f"T{i}", ttype=t, amount=f"{i * i % 977}.25") for i in range(400) for t in ("POS", None)]
+    small = exact_quantiles(txns(spark, rows), "amount_cad", [0.25, 0.9], ["transaction_type"]).collect()
+    monkeypatch.setattr("amlwatch.functions.quantiles.held_if_small", lambda df: df)
+    large = exact_quantiles(txns(spark, rows), "amount_cad", [0.25, 0.9], ["transaction_type"]).collect()
+    assert Counter(small) == Counter(large) and len(small) == 2
+
+
+def test_velocity_from_daily_counts_equals_the_rolling_counts(spark):
+    rnd = random.Random(5)
+    rows = [txn(f"T{i}", cid=f"C{rnd.randint(0, 9) // 3}", date=f"2024-02-{rnd.randint(1, 29):02d}") for i in range(150)]
+    counts = defaultdict(list)
+    for r in rolling_velocity(txns(spark, rows)).collect():
+        counts[r.customer_id].append(r.rolling_count)
+    for threshold in (1, 5, 9, 14):
+        want = {c: (max(n), sum(x >= threshold for x in n)) for c, n in counts.items() if max(n) >= threshold}
+        found = velocity_analysis(txns(spark, rows), threshold_count=threshold)
+        assert {r.customer_id: (r.max_daily_burst, r.high_velocity_days) for r in found.collect()} == want
