@@ -138,6 +138,9 @@ def test_monitor_batch_with_stored_baseline(spark, sf001, workdir):
     got = monitoring.monitor_batch(spark, sf001, CUTOFF, path, os.path.join(workdir, "report"))
     want, _ = duck_rows(duck_con(sf001), reference_sql("monitor_batch", **CUT))
     assert rows_of(got) == want
+    severities = [r.severity for r in monitoring.monitor_drift_alerts(spark, os.path.join(workdir, "report")).collect()]
+    row = got.first()
+    assert (severities.count("CRITICAL"), severities.count("WARNING")) == (row.critical_alerts, row.warning_alerts)
 
 
 def test_monitor_batch_without_baseline_skips_drift(spark, sf001, workdir):
@@ -145,6 +148,7 @@ def test_monitor_batch_without_baseline_skips_drift(spark, sf001, workdir):
     row = got.collect()[0]
     assert row.baseline_records is None and row.critical_alerts == 0 and row.warning_alerts == 0
     assert row.healthy == row.quality_passed
+    assert monitoring.monitor_drift_alerts(spark, workdir + "/r").count() == 0
 
 
 @pytest.mark.parametrize(
