@@ -32,6 +32,8 @@ NAMES = re.compile(
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CLOSES_P = set("address article blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SPACE = re.compile(r"\s+")
+#: Each host's pages meet its template in so many groups, so that a large site is spread over tasks.
+HOST_PARTS = 32
 
 
 class Element:
@@ -140,8 +142,13 @@ def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2) -
     template = (
         seen.where(F.col("n") >= min_pages).join(counts, "_host").where(F.col("n") >= min_share * F.col("pages"))
         .groupBy("_host").agg(F.collect_list("hash").alias("_template"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")))
+    )
+    spread = hosts.withColumn("_part", F.monotonically_increasing_id() % HOST_PARTS)
+    return (
+        spread.join(template, ["_host", "_part"], "left").withColumn("text", main_text("html", "_template"))
+        .drop("_host", "_part", "_template")
     )
-    return hosts.join(template, "_host", "left").withColumn("text", main_text("html", "_template")).drop("_host", "_template")
 
 
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
