@@ -2,8 +2,9 @@
 
 Word, symbol and repetition figures of every document are summarised in
 mergeable quantile sketches.  A document is an outlier if a figure lies far
-above the upper quartile of its source in its language and of its language as
-a whole.  Everything runs on Spark's own expressions.
+above the upper quartile of its language.  A source whose own figures run
+higher raises that limit a little, but never so far that a source full of junk
+makes its junk ordinary.  Everything runs on Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ FIGURES = {
     "repeats": ("n_repeat_words / n_words", 0.2),
     "word_length": ("word_chars / n_words", 3.0),
 }
+#: A source raises its language's limit by at most this share of the least distance above.
+SOURCE_RAISE = 0.5
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -87,8 +90,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """(doc_id, counts, base_failed, kept) for each row of (doc_id, text, lang, source).
 
     base_failed marks texts under 50 words and those of which more than half the
-    words repeat.  kept also needs every figure within its group's fence.  Null
-    languages and sources form groups of their own.
+    words repeat.  kept also needs every figure within its language's fence, as
+    raised by its source.  Null languages and sources form groups of their own.
     """
     measured = checkpointed(
         measure(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))).drop("text")
@@ -102,7 +105,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .agg(*[F.kll_sketch_agg_double(name).alias(f"_{name}") for name in FIGURES])
     )
     limits = fences(sketched, ["lang", "source"], "_source").join(fences(sketched, ["lang"], "_lang"), "lang")
-    ordinary = [F.col(name) <= F.greatest(f"{name}_source", f"{name}_lang") for name in FIGURES]
+    ordinary = [
+        F.col(name) <= F.least(F.greatest(f"{name}_source", f"{name}_lang"), F.col(f"{name}_lang") + SOURCE_RAISE * margin)
+        for name, (_, margin) in FIGURES.items()
+    ]
     kept = ~F.col("base_failed")
     for test in ordinary:
         kept &= F.coalesce(test, F.lit(True))

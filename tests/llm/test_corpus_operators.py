@@ -198,6 +198,15 @@ def test_rule_figures_equal_plain_python(docs, odd):
             assert r["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def test_a_source_full_of_junk_does_not_excuse_it(spark):
+    # Made-up texts: plain words, and junk with a symbol after every other word.
+    plain, junk = (" ".join(f"word{i}{mark if i % 2 else ''}" for i in range(80)) for mark in ("", " #"))
+    rows = [(i, plain, "en", f"site{i % 4}") for i in range(80)]
+    rows += [(100 + i, junk if i % 2 else plain, "en", "half") for i in range(20)] + [(200 + i, junk, "en", "all") for i in range(8)]
+    found = qualityrules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == {i for i, text, *_ in rows if text == plain}
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, notice = (w for i, w in licenses.SENTENCES if i in ("mit-grant", "mit-notice"))
     rows = [
