@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's template removed.
 
-Element subtrees outside the article are hashed and counted for each host.
-Those that recur on many pages of the host are its template and are deleted.
+Element subtrees, in and outside the article, are hashed and counted for each
+host.  Those that recur on its pages are its template and are deleted.
 Elements that never hold main text, such as menus and scripts, are deleted by
 their tag, role or class name, because their wording can differ on every page.
 """
@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amlwatch.functions.materialize import stored
 from amlwatch.llm.tables import read
 from amlwatch.llm.urlfilter import url_parts
 
@@ -32,8 +33,11 @@ NAMES = re.compile(
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CLOSES_P = set("address article blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SPACE = re.compile(r"\s+")
-#: Each host's pages meet its template in so many groups, so that a large site is spread over tasks.
+#: Inside an article these recur by chance, and are template only together with what holds them.
+PIECES = set("li dt dd td th tr caption figcaption h1 h2 h3 h4 h5 h6".split())
+#: Subtrees meet their host's template in so many groups, so that a large site is spread over tasks.
 HOST_PARTS = 32
+BASE, PRIME = 0x1F3D5B79A2C4E6F1 % ((1 << 61) - 1), (1 << 61) - 1
 
 
 class Element:
@@ -79,11 +83,15 @@ def parse(html: str) -> Element:
     return root
 
 
-def walk(root: Element, template: set[int]) -> tuple[str, list[int]]:
-    """The main text, and the hashes of subtrees outside articles that could be template."""
+def outline(root: Element) -> tuple[str, int, list[tuple[int, int, int]]]:
+    """The page's text, its hash, and (hash, first line, end line) of its subtrees.
+
+    The text is that inside articles, or all of it where there are none, with
+    one line for each block.  Subtrees with the same lines are listed once.
+    """
     blocks: list[list[str]] = [[]]
-    inside: list[int] = []  # numbers of the blocks that belong to an article
-    hashes: list[int] = []
+    inside: set[int] = set()  # numbers of the blocks that belong to an article
+    spans: set[tuple[int, int]] = set()
     stack: list[tuple[Element, int, bool, int]] = [(root, 0, False, 0)]
     while stack:
         element, i, article, first = stack.pop()
@@ -98,56 +106,68 @@ def walk(root: Element, template: set[int]) -> tuple[str, list[int]]:
             if isinstance(part, str):
                 blocks[-1].append(part)
                 if article:
-                    inside.append(len(blocks) - 1)
+                    inside.add(len(blocks) - 1)
             elif part.tag == "br":
                 blocks[-1].append(" ")
             elif not part.dropped:
                 stack.append((part, 0, article, 0))
             elif part.tag not in INLINE:
                 blocks.append([])
-            continue
-        if element.tag not in INLINE:
-            if not article and element.tag not in ("", "html", "body"):
-                text = "\n".join(SPACE.sub(" ", "".join(b)).strip() for b in blocks[first:])
-                if text.strip() and not any(n >= first for n in inside[-1:]):
-                    hashes.append(xxhash.xxh64_intdigest(f"{element.tag}\n{text}") - (1 << 63))
-                    if hashes[-1] in template:
-                        blocks[first:] = [[]]
+        elif element.tag not in INLINE:
+            if element.tag not in ("", "html", "body") and not (article and element.tag in PIECES):
+                spans.add((first, len(blocks)))
             blocks.append([])
-    chosen = sorted(set(inside)) if any("".join(blocks[n]).strip() for n in set(inside) if n < len(blocks)) else range(len(blocks))
-    texts = (SPACE.sub(" ", "".join(blocks[n])).strip() for n in chosen)
-    return "\n".join(t for t in texts if t), hashes
+    lines = [SPACE.sub(" ", "".join(b)).strip() for b in blocks]
+    chosen = {n for n in inside if lines[n]} or {n for n, line in enumerate(lines) if line}
+    # Running hashes give the hash of any run of lines without reading it again.
+    hashes, powers, filled, at = [0], [1], [0], [0]
+    for n, line in enumerate(lines):
+        if line:
+            hashes.append((hashes[-1] * BASE + xxhash.xxh64_intdigest(line)) % PRIME)
+            powers.append(powers[-1] * BASE % PRIME)
+        filled.append(len(hashes) - 1)
+        at.append(at[-1] + (n in chosen))
+    found = {
+        ((hashes[filled[b]] - hashes[filled[a]] * powers[filled[b] - filled[a]]) % PRIME, at[a], at[b])
+        for a, b in spans
+        if filled[a] < filled[b]
+    }
+    text = "\n".join(lines[n] for n in sorted(chosen))
+    return text, xxhash.xxh64_intdigest(text) - (1 << 63), sorted(found)
 
 
 def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2) -> DataFrame:
-    """``pages`` (url, html) with ``text``, the main text with one line for each block.
+    """``pages`` (url, html) with ``text``, the main text with one line for each block, in place of html.
 
-    A subtree is template if at least ``min_pages`` pages and ``min_share`` of
-    the pages of its host have it, so a host's list stays short however many
-    pages it has.  Text inside an article or main element is never template.
-    Null html gives an empty text; an input column named text is replaced.
+    A subtree is template if pages of its host with at least ``min_pages``
+    different texts, and ``min_share`` of its pages, have it.  Copies of a page count
+    once, so that an article published at several addresses stays.  Null html
+    gives an empty text; an input column named text is replaced.
     """
 
-    @F.pandas_udf("array<long>")
-    def subtrees(htmls: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(walk(parse(h or ""), set())[1])) for h in htmls])
+    @F.pandas_udf("text string, id long, hash array<long>, first array<long>, end array<long>")
+    def outlines(htmls: pd.Series) -> pd.DataFrame:
+        rows = [outline(parse(h or "")) for h in htmls]
+        return pd.DataFrame([(text, key, *([t[k] for t in found] for k in range(3))) for text, key, found in rows], columns=["text", "id", "hash", "first", "end"])
 
-    @F.pandas_udf("string")
-    def main_text(htmls: pd.Series, templates: pd.Series) -> pd.Series:
-        return pd.Series([walk(parse(h or ""), set(() if t is None else t))[0] for h, t in zip(htmls, templates, strict=True)], dtype=object)
-
-    hosts = pages.drop("text").withColumn("_host", url_parts("url")[0])
-    counts = hosts.groupBy("_host").agg(F.count("*").alias("pages"))
-    seen = hosts.select("_host", F.explode(subtrees("html")).alias("hash")).groupBy("_host", "hash").agg(F.count("*").alias("n"))
+    parsed = stored(
+        pages.drop("text").withColumns({"_host": F.coalesce(url_parts("url")[0], F.lit("")), "_page": outlines("html"), "_row": F.monotonically_increasing_id()})
+        .drop("html")
+    )
+    subtrees = parsed.select("_row", "_host", F.col("_page.id").alias("id"), F.inline(F.arrays_zip("_page.hash", "_page.first", "_page.end")))
     template = (
-        seen.where(F.col("n") >= min_pages).join(counts, "_host").where(F.col("n") >= min_share * F.col("pages"))
-        .groupBy("_host").agg(F.collect_list("hash").alias("_template"))
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")))
+        subtrees.select("_host", "hash", "id").distinct().groupBy("_host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+        .join(parsed.groupBy("_host").agg(F.count("*").alias("pages")), "_host").where(F.col("n") >= min_share * F.col("pages"))
+        .select("_host", "hash", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")).alias("_part"))
+    )
+    repeated = (
+        subtrees.where("first < end").withColumn("_part", F.col("_row") % HOST_PARTS).join(template, ["_host", "hash", "_part"])
+        .groupBy("_row").agg(F.collect_set(F.struct("first", "end")).alias("_repeated"))
     )
-    spread = hosts.withColumn("_part", F.monotonically_increasing_id() % HOST_PARTS)
+    own = F.expr("array_join(filter(split(_page.text, '\n'), (line, i) -> NOT exists(_repeated, r -> r.first <= i AND i < r.end)), '\n')")
     return (
-        spread.join(template, ["_host", "_part"], "left").withColumn("text", main_text("html", "_template"))
-        .drop("_host", "_part", "_template")
+        parsed.join(repeated, "_row", "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("_page.text")).otherwise(own))
+        .drop("_row", "_host", "_page", "_repeated")
     )
 
 

@@ -143,6 +143,16 @@ def test_main_text_leaves_out_everything_else(spark):
     assert got[23] == "Story 3"
 
 
+def test_repeated_blocks_leave_articles_but_copied_articles_stay(spark):
+    # Made-up pages: a notice in every article, and one article at eight addresses.
+    page = "<body><article><h2>Summary</h2><p>{}</p><div><p>Read us every day.</p></div><ul><li>salt</li><li>{}</li></ul></article></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(f"Story {i}", f"spice {i}")) for i in range(8)]
+    rows += [(10 + i, f"http://b.example/{i}", page.format("Same story", "pepper")) for i in range(8)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Summary\nStory 3\nsalt\nspice 3"
+    assert {got[10 + i] for i in range(8)} == {"Summary\nSame story\nRead us every day.\nsalt\npepper"}
+
+
 def test_longest_url_rule_wins(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": "www.example.com/en/", "https://a.example.com/en/": "example.com/en/", "http://b.com/": "com/",
