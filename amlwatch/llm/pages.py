@@ -136,11 +136,11 @@ def outline(root: Element) -> tuple[str, int, list[tuple[int, int, int]]]:
     return text, xxhash.xxh64_intdigest(text) - (1 << 63), sorted(found)
 
 
-def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """``pages`` (url, html) with ``text``, the main text with one line for each block, in place of html.
 
     A subtree is template if pages of its host with at least ``min_pages``
-    different texts, and ``min_share`` of its pages, have it.  Copies of a page count
+    different texts have it, however large the host is.  Copies of a page count
     once, so that an article published at several addresses stays.  Null html
     gives an empty text; an input column named text is replaced.
     """
@@ -157,7 +157,6 @@ def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2) -
     subtrees = parsed.select("_row", "_host", F.col("_page.id").alias("id"), F.inline(F.arrays_zip("_page.hash", "_page.first", "_page.end")))
     template = (
         subtrees.select("_host", "hash", "id").distinct().groupBy("_host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-        .join(parsed.groupBy("_host").agg(F.count("*").alias("pages")), "_host").where(F.col("n") >= min_share * F.col("pages"))
         .select("_host", "hash", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")).alias("_part"))
     )
     repeated = (

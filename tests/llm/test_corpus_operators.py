@@ -153,6 +153,13 @@ def test_repeated_blocks_leave_articles_but_copied_articles_stay(spark):
     assert {got[10 + i] for i in range(8)} == {"Summary\nSame story\nRead us every day.\nsalt\npepper"}
 
 
+def test_a_block_of_one_section_goes_however_large_the_host(spark):
+    # Made-up pages without articles; one in ten has the section's greeting.
+    rows = [(i, "http://a.example/", f"<div>{'Hello from the north' if i % 10 == 0 else f'Greeting {i}'}</div><div>Story {i}</div>") for i in range(100)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[20] == "Story 20" and got[21] == "Greeting 21\nStory 21"
+
+
 def test_longest_url_rule_wins(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": "www.example.com/en/", "https://a.example.com/en/": "example.com/en/", "http://b.com/": "com/",
