@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +27,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared folder as compressed Parquet, for long texts that several branches read."""
-    spark = df.sparkSession
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = f"{shared}/stored-{uuid4()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def held_if_small(df: DataFrame, max_rows: int = MAX_HELD_ROWS) -> DataFrame:
     """``df`` computed once and marked for broadcast if it has at most ``max_rows`` rows.
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amlwatch.functions.materialize import stored
+from amlwatch.functions.materialize import checkpointed
 from amlwatch.llm.tables import read
 from amlwatch.llm.urlfilter import url_parts
 
@@ -31,10 +31,11 @@ NAMES = re.compile(
     re.I,
 )
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CLOSES_P = set("address article blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SPACE = re.compile(r"\s+")
 #: Inside an article these recur by chance, and are template only together with what holds them.
-PIECES = set("li dt dd td th tr caption figcaption h1 h2 h3 h4 h5 h6".split())
+PIECES = HEADINGS | set("li dt dd td th tr caption figcaption".split())
 #: Subtrees meet their host's template in so many groups, so that a large site is spread over tasks.
 HOST_PARTS = 32
 BASE, PRIME = 0x1F3D5B79A2C4E6F1 % ((1 << 61) - 1), (1 << 61) - 1
@@ -48,8 +49,14 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page as a tree; unclosed elements end with their parent."""
+    """The page as a tree; unclosed elements end with their parent.
+
+    Whatever holds an article or main element is kept, except that comments and
+    lists of related pages do not come back for the articles in them: once the
+    page has an article, later ones do not keep what holds them.
+    """
     root = Element("")
+    held: set[str] = set()
     stack, at = [root], 0
     while found := TOKEN.search(html, at):
         if found.start() > at:
@@ -72,7 +79,12 @@ def parse(html: str) -> Element:
                 if stack[i].tag not in INLINE and stack[i].tag != "p":
                     break
         labels = " ".join(next(filter(None, m), "") for m in LABEL.findall(found[3]))
-        element = Element(tag, tag in BOILERPLATE or tag not in ("html", "body", "article", "main") and bool(NAMES.search(labels)))
+        unnamed = tag in ("html", "body", "article", "main") or tag in HEADINGS
+        element = Element(tag, tag in BOILERPLATE or not unnamed and bool(NAMES.search(labels)))
+        if tag == "main" or tag == "article" and tag not in held:
+            held.add(tag)
+            for holder in stack:
+                holder.dropped = False
         stack[-1].parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -83,11 +95,12 @@ def parse(html: str) -> Element:
     return root
 
 
-def outline(root: Element) -> tuple[str, int, list[tuple[int, int, int]]]:
+def outline(root: Element, forms: bool = False) -> tuple[str, int, list[tuple[int, int, int]]]:
     """The page's text, its hash, and (hash, first line, end line) of its subtrees.
 
     The text is that inside articles, or all of it where there are none, with
     one line for each block.  Subtrees with the same lines are listed once.
+    Forms are left out unless the page has no other text.
     """
     blocks: list[list[str]] = [[]]
     inside: set[int] = set()  # numbers of the blocks that belong to an article
@@ -109,7 +122,7 @@ def outline(root: Element) -> tuple[str, int, list[tuple[int, int, int]]]:
                     inside.add(len(blocks) - 1)
             elif part.tag == "br":
                 blocks[-1].append(" ")
-            elif not part.dropped:
+            elif not part.dropped or forms and part.tag == "form":
                 stack.append((part, 0, article, 0))
             elif part.tag not in INLINE:
                 blocks.append([])
@@ -119,6 +132,8 @@ def outline(root: Element) -> tuple[str, int, list[tuple[int, int, int]]]:
             blocks.append([])
     lines = [SPACE.sub(" ", "".join(b)).strip() for b in blocks]
     chosen = {n for n in inside if lines[n]} or {n for n, line in enumerate(lines) if line}
+    if not chosen and not forms:
+        return outline(root, forms=True)
     # Running hashes give the hash of any run of lines without reading it again.
     hashes, powers, filled, at = [0], [1], [0], [0]
     for n, line in enumerate(lines):
@@ -137,7 +152,7 @@ def outline(root: Element) -> tuple[str, int, list[tuple[int, int, int]]]:
 
 
 def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """``pages`` (url, html) with ``text``, the main text with one line for each block, in place of html.
+    """``pages`` (url, html) with ``text``, the main text with one line for each block.
 
     A subtree is template if pages of its host with at least ``min_pages``
     different texts have it, however large the host is.  Copies of a page count
@@ -145,28 +160,33 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     gives an empty text; an input column named text is replaced.
     """
 
-    @F.pandas_udf("text string, id long, hash array<long>, first array<long>, end array<long>")
+    @F.pandas_udf("id long, hash array<long>, first array<long>, end array<long>")
     def outlines(htmls: pd.Series) -> pd.DataFrame:
-        rows = [outline(parse(h or "")) for h in htmls]
-        return pd.DataFrame([(text, key, *([t[k] for t in found] for k in range(3))) for text, key, found in rows], columns=["text", "id", "hash", "first", "end"])
-
-    parsed = stored(
-        pages.drop("text").withColumns({"_host": F.coalesce(url_parts("url")[0], F.lit("")), "_page": outlines("html"), "_row": F.monotonically_increasing_id()})
-        .drop("html")
-    )
-    subtrees = parsed.select("_row", "_host", F.col("_page.id").alias("id"), F.inline(F.arrays_zip("_page.hash", "_page.first", "_page.end")))
+        rows = [outline(parse(h or ""))[1:] for h in htmls]
+        return pd.DataFrame([(key, *([t[k] for t in found] for k in range(3))) for key, found in rows], columns=["id", "hash", "first", "end"])
+
+    @F.pandas_udf("text string, id long")
+    def texts(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([outline(parse(h or ""))[:2] for h in htmls], columns=["text", "id"])
+
+    # A page is known by its content, so that its text need not be stored to find it again.
+    hosts = pages.drop("text").withColumns({"_host": F.xxhash64(url_parts("url")[0])}).withColumn("_key", F.xxhash64("_host", "html"))
+    parsed = checkpointed(hosts.select("_host", "_key", outlines("html").alias("_page")))
+    subtrees = parsed.select("_host", "_key", F.col("_page.id").alias("_id"), F.inline(F.arrays_zip("_page.hash", "_page.first", "_page.end")))
+    subtrees = subtrees.withColumn("hash", F.xxhash64("_host", "hash")).drop("_host")
     template = (
-        subtrees.select("_host", "hash", "id").distinct().groupBy("_host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-        .select("_host", "hash", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")).alias("_part"))
+        subtrees.select("hash", "_id").distinct().groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+        .select("hash", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")).alias("_part"))
     )
     repeated = (
-        subtrees.where("first < end").withColumn("_part", F.col("_row") % HOST_PARTS).join(template, ["_host", "hash", "_part"])
-        .groupBy("_row").agg(F.collect_set(F.struct("first", "end")).alias("_repeated"))
+        subtrees.where("first < end").withColumn("_part", F.pmod("_key", F.lit(HOST_PARTS))).join(template, ["hash", "_part"])
+        .groupBy("_key", "_id").agg(F.collect_set(F.struct("first", "end")).alias("_repeated"))
     )
-    own = F.expr("array_join(filter(split(_page.text, '\n'), (line, i) -> NOT exists(_repeated, r -> r.first <= i AND i < r.end)), '\n')")
+    own = F.expr("array_join(filter(split(text, '\n'), (line, i) -> NOT exists(_repeated, r -> r.first <= i AND i < r.end)), '\n')")
+    whole = hosts.withColumn("_page", texts("html")).withColumns({"text": F.col("_page.text"), "_id": F.col("_page.id")}).drop("_page", "_host")
     return (
-        parsed.join(repeated, "_row", "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("_page.text")).otherwise(own))
-        .drop("_row", "_host", "_page", "_repeated")
+        whole.join(repeated, ["_key", "_id"], "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(own))
+        .drop("_key", "_id", "_repeated")
     )
 
 

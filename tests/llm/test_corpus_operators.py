@@ -153,6 +153,19 @@ def test_repeated_blocks_leave_articles_but_copied_articles_stay(spark):
     assert {got[10 + i] for i in range(8)} == {"Summary\nSame story\nRead us every day.\nsalt\npepper"}
 
 
+def test_whatever_holds_the_article_is_kept():
+    # Made-up pages.
+    story = "<h2 id='related-work'>Related work</h2><p>Story</p>"
+    for page in (
+        f"<div class='layout with-sidebar'><main>{story}</main></div>",
+        f"<form><div id='header-page'><article>{story}</article></div></form>",
+        f"<main><div class='has sidebar'><article>{story}</article></div></main>",
+        f"<body><form>{story}</form><footer>Us</footer></body>",
+        f"<article>{story}</article><div class='comments'><article>Nice!</article></div>",
+    ):
+        assert pages.outline(pages.parse(page))[0] == "Related work\nStory"
+
+
 def test_a_block_of_one_section_goes_however_large_the_host(spark):
     # Made-up pages without articles; one in ten has the section's greeting.
     rows = [(i, "http://a.example/", f"<div>{'Hello from the north' if i % 10 == 0 else f'Greeting {i}'}</div><div>Story {i}</div>") for i in range(100)]
