@@ -247,6 +247,23 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {0: ["MIT"], 1: [], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: []}
 
 
+def test_common_licences_are_told_apart(spark):
+    said = {i: w for i, w in licenses.SENTENCES}
+    bsd = f"{said['bsd-grant']}:\n\n1. {said['bsd-source']}.\n2. {said['bsd-binary']}.\n"
+    gnu = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n"
+    endorse = "3. Neither the name of Example Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission.\n"
+    mit = f"MIT License\n\n{said['mit-grant']}:\n\n{said['mit-notice']}\n\nTHE SOFTWARE IS PROVIDED AS IS".replace(", ", ",\n")
+    texts = {
+        bsd: ["BSD-2-Clause"], bsd + endorse: ["BSD-3-Clause"], bsd + endorse + bsd: ["BSD-2-Clause", "BSD-3-Clause"],
+        gnu.format("General", ";", 2): ["GPL-2.0"], gnu.format("General", ",", 3): ["GPL-3.0"], gnu.format("Lesser General", ";", 2.1): ["LGPL-2.1"],
+        gnu.format("Affero General", ",", 3): ["AGPL-3.0"], said["isc-grant"] + ".": ["ISC"], "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"], "CC0 1.0 Universal": ["CC0-1.0"],
+        "\n".join(f"# {line}".strip() for line in mit.split("\n")): ["MIT"],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licenses"] for r in found} == dict(enumerate(texts.values()))
+
+
 def test_known_sentences_hold_an_anchor():
     assert all(re.search(licenses.ANCHORS, wording) for _, wording in licenses.SENTENCES)
 
