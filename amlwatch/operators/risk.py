@@ -77,24 +77,20 @@ def _behaviour_terms() -> tuple[Column, Column]:
     return num, den
 
 
-def customer_risk_score(customers: DataFrame, txns: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Composite AML risk score and tier for every customer.
+def score_features(features: DataFrame) -> DataFrame:
+    """``features`` with the score's parts, the composite score and its tier.
 
-    The total is computed exactly as (integer parts x n + 30 x flagged) / n,
-    so the half-up rounding to one decimal and the tier edges never depend on
-    binary floating point.  An unknown onboarding rating gives a null score
-    and tier.  Tiers on the rounded score: (0,25] Low, (25,50] Medium,
-    (50,75] High, (75,100] Critical.
+    Takes one row per customer, and date if any, with the onboarding rating, the
+    PEP status and the counts behind the score.
     """
-    f = _features(customers, txns, alerts)
     base, pep, juris, escal = _integer_parts(_base_points(F.col("risk_rating"), None))
     num, den = _behaviour_terms()
     whole = base + pep + juris + escal
     exact_num = whole * den + num
     capped = exact_num >= F.lit(config.SCORE_CAP) * den
     score = F.when(base.isNotNull(), F.when(capped, F.lit(float(config.SCORE_CAP))).otherwise(half_up_ratio(exact_num, den, 1)))
-    out = f.select(
-        *f.columns,
+    out = features.select(
+        *features.columns,
         base.cast("double").alias("score_base"),
         pep.cast("double").alias("score_pep"),
         (num.cast("double") / den.cast("double")).alias("score_behaviour"),
@@ -110,13 +106,24 @@ def customer_risk_score(customers: DataFrame, txns: DataFrame, alerts: DataFrame
         .when(s <= 75, F.lit("High"))
         .otherwise(F.lit("Critical"))
     )
-    cols = [
+    return out.withColumn("risk_tier", tier.cast("string"))
+
+
+def customer_risk_score(customers: DataFrame, txns: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Composite AML risk score and tier for every customer.
+
+    The total is computed exactly as (integer parts x n + 30 x flagged) / n,
+    so the half-up rounding to one decimal and the tier edges never depend on
+    binary floating point.  An unknown onboarding rating gives a null score
+    and tier.  Tiers on the rounded score: (0,25] Low, (25,50] Medium,
+    (50,75] High, (75,100] Critical.
+    """
+    return score_features(_features(customers, txns, alerts)).select(
         "customer_id", "segment", "country_of_origin", "account_opened", "is_pep", "risk_rating",
         "monthly_income_est", "score_base", "score_pep", "score_behaviour", "score_jurisdiction",
         "score_escalations", "total_txns", "flagged_txns", "total_amount", "hrc_txn_count", "escalations",
-        "composite_risk_score",
-    ]
-    return out.select(*cols, tier.cast("string").alias("risk_tier"))
+        "composite_risk_score", "risk_tier",
+    )
 
 
 def risk_score_breakdown(customers: DataFrame, txns: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amlwatch import schemas
-from amlwatch.operators import risk, search
+from amlwatch.operators import risk, risk_history, search
 from amlwatch.sources.tables import load_tables
 
 
@@ -72,3 +75,15 @@ def search_risk_scores(
 def lookup_risk_profiles(spark: SparkSession, tables_dir: str, ids, scores_path: str | None = None) -> DataFrame:
     """Risk profiles of the given customer ids."""
     return search.lookup_risk_profiles(risk_scores(spark, tables_dir, scores_path), ids)
+
+
+def risk_score_drift(spark: SparkSession, tables_dir: str, baseline: dt.date, dates: Sequence[dt.date]) -> DataFrame:
+    """How far the distribution of risk scores has moved from ``baseline`` to each of ``dates``."""
+    t = load_tables(spark, tables_dir)
+    return risk_history.risk_score_drift(t.customers, t.txns, t.alerts, baseline, dates)
+
+
+def risk_tier_history(spark: SparkSession, tables_dir: str, since: dt.date) -> DataFrame:
+    """From when to when each customer was in which risk tier."""
+    t = load_tables(spark, tables_dir)
+    return risk_history.risk_tier_history(t.customers, t.txns, t.alerts, since)
