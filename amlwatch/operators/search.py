@@ -1,8 +1,8 @@
 """Filters, pages and lookups behind the transaction monitor and service.
 
 Filters compose into one predicate, which Catalyst pushes into the Parquet
-scan.  Pages are a top-k over the filtered rows (``offset`` + ``limit``), and
-the page's total comes from a scalar subquery rather than a join.
+scan.  Pages are found by an index that counts the rows of each id range, so that
+only the range holding the page is sorted, however deep the page lies.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amlwatch import config
 from amlwatch.functions.columns import as_flag, is_high_risk, strict_date
 
+#: Rows that one id range of a page index holds, and that are sorted for a page.
+ROWS_PER_RANGE = 1_000_000
+
 
 def _as_date(value) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
@@ -64,6 +67,39 @@ def capped_size(size: int) -> int:
     return max(1, min(int(size), config.MAX_PAGE_SIZE))
 
 
+def page_index(rows: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """(first, last, rows): the ranges of ``key`` that hold about ``rows_per_range`` rows each.
+
+    Store it to serve many pages of the same rows.  ``key`` must not be null;
+    rows with the same key are in the same range.
+    """
+    ranges = max(1, -(-rows.count() // rows_per_range))
+    return (
+        rows.select(key).repartitionByRange(ranges, key).groupBy(F.spark_partition_id())
+        .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("rows")).select("first", "last", "rows")
+    )
+
+
+def page_of(rows: DataFrame, order: list[str], page: int, size: int, index: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """One page of ``rows`` in the given order, and how many rows there are in all.
+
+    ``index`` is the ``page_index`` of these rows by the first column of ``order``.
+    """
+    key, start = order[0], page * size
+    counted = (index if index is not None else page_index(rows, key)).withColumn("_end", F.sum("rows").over(Window.orderBy("first")))
+    holding = (F.col("_end") > start) & (F.col("_end") - F.col("rows") < start + size)
+    found = counted.agg(
+        F.min(F.when(holding, F.col("first"))).alias("first"),
+        F.max(F.when(holding, F.col("last"))).alias("last"),
+        F.min(F.when(holding, F.col("_end") - F.col("rows"))).alias("before"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("total"),
+    ).first()
+    if found["first"] is None:
+        return rows.limit(0), found["total"]
+    inside = rows.where(F.col(key).between(found["first"], found["last"]))
+    return inside.orderBy(*order).offset(start - found["before"]).limit(size), found["total"]
+
+
 def page_transactions(
     txns: DataFrame,
     page: int = 0,
@@ -71,12 +107,12 @@ def page_transactions(
     flagged_only: bool = False,
     min_amount=None,
     type: str | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """One zero-based page ordered by id, with ``total`` and ``total_pages``."""
     size = capped_size(size)
     passing = txns.where(transaction_predicate(flagged_only=flagged_only, min_amount=min_amount, type=type))
-    total = passing.agg(F.count(F.lit(1))).scalar()
-    rows = passing.orderBy("transaction_id", "loaded_at").offset(page * size).limit(size)
+    rows, total = page_of(passing, ["transaction_id", "loaded_at"], page, size, index)
     return rows.select(
         "transaction_id",
         "customer_id",
@@ -88,8 +124,8 @@ def page_transactions(
         "loaded_at",
         F.lit(page).cast("int").alias("page"),
         F.lit(size).cast("int").alias("size"),
-        total.cast("long").alias("total"),
-        F.ceil(total / F.lit(size)).cast("int").alias("total_pages"),
+        F.lit(total).cast("long").alias("total"),
+        F.lit(-(-total // size)).cast("int").alias("total_pages"),
     )
 
 
@@ -99,15 +135,20 @@ def search_alerts(
     flag_reason: str | None = None,
     page: int = 0,
     size: int = config.DEFAULT_ALERT_PAGE_SIZE,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Alerts filtered by exact status and reason, one page ordered by alert id."""
-    size = capped_size(size)
+    return page_of(alerts.where(alert_predicate(status, flag_reason)), ["alert_id"], page, capped_size(size), index)[0]
+
+
+def alert_predicate(status: str | None = None, flag_reason: str | None = None) -> Column:
+    """AND of the set filters."""
     cond = F.lit(True)
     if status is not None:
         cond = cond & (F.col("status") == F.lit(status))
     if flag_reason is not None:
         cond = cond & (F.col("flag_reason") == F.lit(flag_reason))
-    return alerts.where(cond).orderBy("alert_id").offset(page * size).limit(size)
+    return cond
 
 
 def search_risk_scores(

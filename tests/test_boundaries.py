@@ -214,6 +214,17 @@ def test_page_size_cap(spark):
     assert pages == [f"T{i:03d}" for i in range(250)]
 
 
+def test_an_index_finds_every_page(spark):
+    # Made-up rows with a repeated id that crosses pages.
+    df = txns(spark, [txn(f"T{i // 3 if i < 90 else 40:03d}", amount=f"{i + 1}.00") for i in range(250)])
+    index = search.page_index(df, "transaction_id", rows_per_range=20)
+    assert 3 < index.count() < 20
+    found = [search.page_of(df, ["transaction_id", "amount_cad"], page, 7, index) for page in range(37)]
+    assert [int(r.amount_cad) for rows, _ in found for r in rows.collect()] == list(range(1, 251))
+    assert {total for _, total in found} == {250}
+    assert search.page_of(df.limit(0), ["transaction_id"], 0, 7)[1] == 0
+
+
 def test_lookup_exact_match(spark):
     cu = customers(spark, [customer("C1"), customer("C1"), customer("C2")])
     got = search.lookup_customers(cu, ["C1", "c1", "C1 ", "C9"]).collect()
