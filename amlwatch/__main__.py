@@ -9,15 +9,22 @@ Examples::
     python -m amlwatch monitor --tables /data/aml --cutoff 2024-07-01 --baseline /shared/aml/baseline
     python -m amlwatch gate --tables /data/aml
     python -m amlwatch stream-alerts --source /landing/txns --out /shared/aml/alerts --checkpoint /shared/aml/ckpt
+    python -m amlwatch stream-monitor --source /landing/txns --work /shared/aml/monitor --baseline /shared/aml/baseline
+    python -m amlwatch merge --source /landing/txns/2024-11-01 --store /shared/aml/store
+    python -m amlwatch alert-queue --tables /data/aml --out /shared/aml/queue
+    python -m amlwatch cash-reports --tables /data/aml --out /shared/aml/cash
+    python -m amlwatch escalation --tables /data/aml --cutoff 2024-10-01 --out /shared/aml/escalation
     python -m amlwatch show customer_risk_score --tables /data/aml
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from amlwatch.plans import detection, export, monitoring, reports, risk
+from amlwatch import schemas
+from amlwatch.plans import detection, escalation, export, loading, monitoring, reports, risk
 from amlwatch.session import build_session
 
 SHOWABLE = {
@@ -68,6 +75,23 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--continuous", action="store_true", help="keep running (default: process what is there)")
+    s = sub.add_parser("stream-monitor", help="monitor the feed as it arrives, one report per load day")
+    s.add_argument("--source", required=True)
+    s.add_argument("--glob", default="*.parquet")
+    s.add_argument("--work", required=True, help="folder of the monitor's counts and progress")
+    s.add_argument("--baseline", help="stored baseline for drift alerts")
+    s.add_argument("--continuous", action="store_true", help="keep running (default: process what is there)")
+    s = sub.add_parser("merge", help="merge delivered feed files into the stored transactions")
+    s.add_argument("--source", required=True, help="Parquet files of the delivery")
+    s.add_argument("--store", required=True)
+    for name, text in (("alert-queue", "bring the alert queue up to date"), ("cash-reports", "report large cash transactions")):
+        s = sub.add_parser(name, help=text)
+        s.add_argument("--tables", required=True)
+        s.add_argument("--out", required=True)
+    s = sub.add_parser("escalation", help="rank newly flagged transactions by the likelihood of escalation")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--cutoff", required=True, help="learn from what was known then, score what came later (UTC)")
+    s.add_argument("--out", required=True)
     s = sub.add_parser("show", help="print one query's result")
     s.add_argument("query", choices=sorted(SHOWABLE))
     s.add_argument("--tables", required=True)
@@ -99,6 +123,23 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.source, args.out, args.checkpoint, args.glob, available_now=not args.continuous
         )
         q.awaitTermination()
+    elif args.cmd == "stream-monitor":
+        from amlwatch.sources.baseline_store import load_baseline
+        from amlwatch.streaming.batch_monitor import read_reports, start_batch_monitor
+
+        baseline = load_baseline(spark, args.baseline) if args.baseline else None
+        start_batch_monitor(spark, args.source, baseline, args.work, args.glob, available_now=not args.continuous).awaitTermination()
+        read_reports(spark, args.work).orderBy("load_date").show(400, truncate=False)
+    elif args.cmd == "merge":
+        delivery = spark.read.schema(schemas.TXNS).parquet(args.source)
+        loading.transaction_merge(spark, delivery, args.store).groupBy("change").count().show()
+    elif args.cmd == "alert-queue":
+        loading.alert_queue_update(spark, args.tables, args.out).groupBy("status", "is_new").count().show(truncate=False)
+    elif args.cmd == "cash-reports":
+        loading.large_cash_reports(spark, args.tables, args.out).show(truncate=False)
+    elif args.cmd == "escalation":
+        cutoff = dt.datetime.fromisoformat(args.cutoff).replace(tzinfo=dt.timezone.utc)
+        escalation.escalation_scores(spark, args.tables, cutoff, args.out).show(truncate=False)
     elif args.cmd == "show":
         SHOWABLE[args.query](spark, args.tables).show(args.rows, truncate=False)
     return 0

@@ -30,6 +30,15 @@ def standard_type(name: str = "transaction_type") -> Column:
     return F.coalesce(spelling[F.lower(F.trim(name))], F.col(name))
 
 
+def standard_values(record: str = "") -> dict[str, Column]:
+    """The columns that the standard form changes, of the row itself or of a ``record`` column with a dot."""
+    return {
+        "transaction_date": strict_date(f"{record}transaction_date"),
+        "transaction_type": standard_type(f"{record}transaction_type"),
+        "flag_reason": F.nullif(f"{record}flag_reason", F.lit("")),
+    }
+
+
 def current_transactions(accepted: DataFrame) -> DataFrame:
     """The current version of each transaction in standard form, and how many versions it superseded.
 
@@ -41,12 +50,43 @@ def current_transactions(accepted: DataFrame) -> DataFrame:
         F.max(F.struct("loaded_at", "amount_cad", row.alias("row"))).alias("_latest"),
         (F.count(F.lit(1)) - 1).alias("superseded"),
     )
-    return latest.select("_latest.row.*", "superseded").withColumns(
-        {
-            "transaction_date": strict_date("transaction_date"),
-            "transaction_type": standard_type(),
-            "flag_reason": F.nullif("flag_reason", F.lit("")),
-        }
+    return latest.select("_latest.row.*", "superseded").withColumns(standard_values())
+
+
+def merge_transactions(earlier: DataFrame | None, accepted: DataFrame) -> DataFrame:
+    """The current record of each transaction after a delivery, as delivered.
+
+    ``earlier`` is the result of the last merge.  Besides the record's columns
+    there are ``superseded``, the number of records it replaced in all,
+    ``added`` and ``before``, the record that this delivery replaced.  Records
+    are chosen as in ``current_transactions``, so deliveries merged one by one
+    give the same as all at once.
+    """
+    columns = accepted.columns
+    rows = accepted.select(*columns, F.lit(0).cast("long").alias("superseded"), F.lit(False).alias("_old"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*columns, "superseded", F.lit(True).alias("_old")))
+    row = F.struct(*columns)
+    merged = rows.groupBy("transaction_id").agg(
+        F.max(F.struct("loaded_at", "amount_cad", row.alias("row"))).alias("_latest"),
+        F.max(F.when(F.col("_old"), row)).alias("_before"),
+        (F.sum(F.col("superseded") + 1) - 1).alias("superseded"),
+    )
+    replaced = F.when(F.col("_before") != F.col("_latest.row"), F.col("_before"))
+    return merged.select("_latest.row.*", "superseded", F.col("_before").isNull().alias("added"), replaced.alias("before"))
+
+
+def merge_changes(merged: DataFrame) -> DataFrame:
+    """What a merge changed: one row per transaction added, corrected or sent again with a later load time."""
+    compared = [c for c in merged.select("before.*").columns if c not in ("transaction_id", "loaded_at")]
+    now, then = standard_values(), standard_values("before.")
+    differs = [~now.get(c, F.col(c)).eqNullSafe(then.get(c, F.col(f"before.{c}"))) for c in compared]
+    changed = F.array_compact(F.array(*[F.when(d, F.lit(c)) for c, d in zip(compared, differs, strict=True)]))
+    rows = merged.where("added OR before IS NOT NULL").withColumn("changed_columns", F.when(~F.col("added"), changed))
+    kind = F.when(F.col("added"), "added").when(F.size("changed_columns") > 0, "corrected").otherwise("resent")
+    later = ~F.col("loaded_at").eqNullSafe(F.col("before.loaded_at"))
+    return rows.where(F.col("added") | (F.size("changed_columns") > 0) | later).select(
+        "transaction_id", "customer_id", kind.alias("change"), "changed_columns", F.col("before.amount_cad").alias("old_amount_cad"), "amount_cad", "loaded_at"
     )
 
 

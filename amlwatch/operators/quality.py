@@ -18,20 +18,23 @@ QUALITY_CHECKS = (
 )
 
 
+def row_counts(counted: Column) -> list[Column]:
+    """Counts of the ``counted`` rows and of their failures; they add up over the parts of a batch."""
+    failures = {
+        "null_amounts": F.col("amount_cad").isNull(),
+        "non_positive": F.col("amount_cad") <= 0,
+        "bad_dates": strict_date("transaction_date").isNull(),
+        "null_types": F.col("transaction_type").isNull(),
+    }
+    return [F.count_if(counted).alias("rows"), *[F.count_if(counted & failed).alias(name) for name, failed in failures.items()]]
+
+
 def quality_counts(batch: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The failure counts behind the five batch checks: one row, or one per ``by`` group.
 
     A single pass; the distinct-id count is the only shuffle (by id).
     """
-    amount = F.col("amount_cad")
-    return batch.groupBy(*(by or [])).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(amount.isNull()).alias("null_amounts"),
-        F.count_if(amount <= 0).alias("non_positive"),
-        F.count_if(strict_date("transaction_date").isNull()).alias("bad_dates"),
-        F.count_distinct("transaction_id").alias("distinct_ids"),
-        F.count_if(F.col("transaction_type").isNull()).alias("null_types"),
-    )
+    return batch.groupBy(*(by or [])).agg(*row_counts(F.lit(True)), F.count_distinct("transaction_id").alias("distinct_ids"))
 
 
 def _checks_of(c: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -68,7 +71,12 @@ def batch_quality_checks(batch: DataFrame) -> DataFrame:
 
 def quality_summary(batch: DataFrame, by: list[str] | None = None) -> DataFrame:
     """``rows, overall_passed, quality_score`` of the batch checks (per ``by`` group if given)."""
-    return _checks_of(quality_counts(batch, by), by).select(*(by or []), "rows", "overall_passed", "quality_score")
+    return quality_of_counts(quality_counts(batch, by), by)
+
+
+def quality_of_counts(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The summary from counts made by ``quality_counts``, or added up from ``row_counts`` of parts."""
+    return _checks_of(counts, by).select(*(by or []), "rows", "overall_passed", "quality_score")
 
 
 DATA_QUALITY_ISSUES = (

@@ -28,14 +28,20 @@ _COMMON = {
     "nullValue": "",
 }
 
+#: About 100 MB of transactions.
+ROWS_PER_FILE = 1_000_000
 
-def write_csv(df: DataFrame, path: str) -> None:
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a headered CSV folder, replacing any earlier output at ``path``.
 
+    Texts may hold line breaks, so that one task has to read a whole file.
+    Files are therefore limited to ``rows_per_file`` rows.
+
     Null is an empty field and an empty string is a quoted ``""``, so a
     standard CSV reader gets every row back as it was written.
     """
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    df.write.mode("overwrite").options(**_COMMON, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

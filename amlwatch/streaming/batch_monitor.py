@@ -1,15 +1,14 @@
 """The batch monitor run continuously on the feed, one report per load day.
 
 A load day is all rows whose ``loaded_at`` falls on one UTC calendar day,
-however the stream delivers them, so a day may arrive over many
-micro-batches.  Each micro-batch is landed in a staging table partitioned by
-batch id and load day (overwritten on a retry of the same batch id).  The
-reports of the days it touched are recomputed from all staged rows of those
-days and written as that batch's report file.  Readers keep, per day, the
-report of the latest batch, which covers every staged row of the day.  A
-restarted query replays at most the uncommitted batch, which rewrites the
-same staging and report files, so the output holds exactly one report per
-day.
+however the stream delivers them.  Each micro-batch is reduced to a few counts
+for each day, which are added to those of earlier batches, so every row is read
+once however many pieces a day arrives in.  Which transaction ids are new on
+their day is known from the stream's own state, kept on disk.
+
+The added-up counts are a small table that each batch replaces by its next
+version.  Nothing piles up, and a batch repeated after a failure starts from the
+same counts and writes the same result.
 """
 
 from __future__ import annotations
@@ -19,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amlwatch.functions.columns import utc_date
-from amlwatch.operators.drift import run_monitoring
+from amlwatch.operators.drift import DECILES, amount_counts, report_of_counts, run_monitoring
+from amlwatch.operators.quality import row_counts
 from amlwatch.session import join_path, new_work_dir
 from amlwatch.sources.baseline_store import load_baseline, save_baseline
+from amlwatch.sources.versions import read_version, write_version
 from amlwatch.streaming.feed import read_feed_stream
+from amlwatch.streaming.state import state_on_disk
 
 REPORT_COLUMNS = (
     "load_date",
@@ -42,24 +44,22 @@ def daily_reports(rows: DataFrame, baseline: DataFrame | None) -> DataFrame:
     return report.select(*REPORT_COLUMNS)
 
 
-def _process(spark: SparkSession, baseline: DataFrame | None, staging: str, reports: str):
+def _add_counts(spark: SparkSession, baseline: DataFrame | None, work_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("load_date", utc_date("loaded_at"))
-        # Days are gathered to keep files few; a large day is split over several tasks.
-        (
-            landed.hint("rebalance", "load_date")
-            .write.mode("overwrite")
-            .partitionBy("load_date")
-            .parquet(join_path(staging, f"batch_id={batch_id}"))
-        )
-        # The days of one micro-batch: a short list of dates, used for partition pruning.
-        days = [r["load_date"] for r in landed.select("load_date").distinct().collect()]
-        if not days:
-            return
-        staged = spark.read.option("basePath", staging).parquet(staging).where(F.col("load_date").isin(days))
-        out = daily_reports(staged.drop("batch_id"), baseline)
-        # One report per touched day: a small table, one file per batch.
-        out.coalesce(1).write.mode("overwrite").parquet(join_path(reports, f"batch_id={batch_id}"))
+        counts = row_counts(~F.col("new_id"))
+        if baseline is not None:
+            batch, drift_counts = amount_counts(batch, baseline.select(F.struct(*baseline.columns)).scalar())
+            counts += drift_counts
+        part = batch.groupBy("load_date").agg(*counts, F.count_if("new_id").alias("distinct_ids"))
+        _, earlier = read_version(spark, join_path(work_dir, "counts"), before=batch_id)
+        both = part if earlier is None else part.unionByName(earlier)
+        bins = len(DECILES) + 1
+        added = {
+            c: F.array(*[F.sum(F.col(c)[k]) for k in range(bins)]) if c == "_c" else F.sum(c).cast(part.schema[c].dataType)
+            for c in part.columns if c != "load_date"
+        }
+        total = both.groupBy("load_date").agg(*[value.alias(c) for c, value in added.items()])
+        write_version(total.coalesce(1), join_path(work_dir, "counts"), batch_id)
 
     return handle
 
@@ -73,25 +73,33 @@ def start_batch_monitor(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the monitor, or resume the one that ``work_dir`` belongs to.
+
+    The baseline is stored at the first start and holds for all reports of the
+    folder; another baseline needs another folder.
+    """
     if baseline is not None:
-        # Materialise the baseline once; every micro-batch then reads one small record.
         path = join_path(work_dir, "baseline")
-        save_baseline(baseline, path)
+        if load_baseline(spark, path) is None:
+            save_baseline(baseline, path)
         baseline = load_baseline(spark, path)
-    feed = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    handler = _process(spark, baseline, join_path(work_dir, "staging"), join_path(work_dir, "reports"))
-    writer = feed.writeStream.foreachBatch(handler).option("checkpointLocation", join_path(work_dir, "checkpoint"))
+    feed = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger).withColumn("load_date", utc_date("loaded_at"))
+    # Each id of a day comes out once more, in a row of its own.
+    ids = feed.select("load_date", "transaction_id").where("transaction_id IS NOT NULL").dropDuplicates(["load_date", "transaction_id"])
+    marked = feed.withColumn("new_id", F.lit(False)).unionByName(ids.withColumn("new_id", F.lit(True)), allowMissingColumns=True)
+    writer = marked.writeStream.foreachBatch(_add_counts(spark, baseline, work_dir)).option("checkpointLocation", join_path(work_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_reports(spark: SparkSession, work_dir: str) -> DataFrame:
-    """One report per load day: the one written by the latest batch that touched the day."""
-    written = spark.read.parquet(join_path(work_dir, "reports"))
-    latest = written.groupBy("load_date").agg(
-        F.max_by(F.struct(*REPORT_COLUMNS[1:]), F.col("batch_id")).alias("_r")
-    )
-    return latest.select("load_date", *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS[1:]])
+    """One report per load day, over all rows that have arrived."""
+    _, counts = read_version(spark, join_path(work_dir, "counts"))
+    if counts is None:
+        raise ValueError(f"no batch has been monitored in {work_dir}")
+    report, _ = report_of_counts(counts, load_baseline(spark, join_path(work_dir, "baseline")), ["load_date"])
+    return report.select(*REPORT_COLUMNS)
 
 
 def stream_batch_monitor(

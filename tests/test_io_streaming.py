@@ -163,3 +163,20 @@ def test_csv_keeps_line_breaks_inside_texts(spark, workdir):
 def test_stability_index_of_an_empty_batch_is_null(spark, sf001):
     txns = spark.read.parquet(f"{sf001}/txns.parquet")
     assert amount_psi(txns, txns.limit(0)).first()["psi"] is None
+
+
+def test_a_day_in_many_pieces_and_a_repeated_batch_give_the_same_report(spark, sf001, workdir):
+    txns = read_txns(spark, sf001).where("loaded_at >= '2024-11-10' AND loaded_at < '2024-11-12'")
+    twice = txns.union(txns.limit(5)).orderBy("amount_cad")
+    twice.repartition(12).write.parquet(f"{workdir}/txns.parquet")
+    baseline = compute_baseline(reference_batch(read_txns(spark, sf001), CUTOFF), CUTOFF)
+    work = f"{workdir}/monitor"
+    batch_monitor.start_batch_monitor(spark, f"{workdir}/txns*.parquet", baseline, work, max_files_per_trigger=1).awaitTermination()
+    want = rows_of(batch_monitor.daily_reports(spark.read.parquet(f"{workdir}/txns.parquet"), baseline))
+    assert rows_of(batch_monitor.read_reports(spark, work)) == want
+    # Losing the last commit makes the stream repeat its last batch.
+    commits = sorted((p for p in os.listdir(f"{work}/checkpoint/commits") if p.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        os.remove(f"{work}/checkpoint/commits/{name}")
+    batch_monitor.start_batch_monitor(spark, f"{workdir}/txns*.parquet", baseline, work).awaitTermination()
+    assert rows_of(batch_monitor.read_reports(spark, work)) == want

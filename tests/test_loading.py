@@ -6,10 +6,13 @@ import datetime as dt
 import os
 
 from frames import txn, txns
-from helpers import duck_con
+from helpers import duck_con, rows_of
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from amlwatch.operators import detection, loading
 from amlwatch.plans import loading as jobs
+from amlwatch.sources.tables import read_txns
 
 LATER = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -66,3 +69,38 @@ def test_jobs_over_whole_tables(spark, sf001, workdir):
         " WHERE is_flagged AND transaction_id NOT IN (SELECT transaction_id FROM alerts))"
     ).fetchall()[0]
     assert queue.count() == alerts + missing and queue.where("is_new").count() == missing
+
+
+def test_deliveries_merged_one_by_one_equal_one_load(spark, sf001, workdir):
+    table = read_txns(spark, sf001)
+    whole = jobs.transaction_load(spark, sf001, f"{workdir}/load")
+    changes = []
+    for first, end in (("2024-01-01", "2024-05-01"), ("2024-05-01", "2024-11-01"), ("2024-11-01", "2030-01-01"), ("2024-11-01", "2030-01-01")):
+        delivery = table.where(F.col("loaded_at").between(F.lit(first).cast("timestamp"), F.expr(f"timestamp '{end}' - interval 1 microsecond")))
+        changes.append(jobs.transaction_merge(spark, delivery, f"{workdir}/store").collect())
+    assert rows_of(jobs.merged_transactions(spark, f"{workdir}/store").select(whole.columns)) == rows_of(whole)
+    assert {r.change for r in changes[0]} == {"added"} and {r.change for r in changes[2]} == {"added", "corrected", "resent"}
+    assert changes[3] == []
+    assert sum(r.change == "added" for rows in changes for r in rows) == whole.count()
+
+
+def test_kinds_of_change(spark, workdir):
+    first = [txn("A"), txn("B", ttype="POS"), txn("C", amount="5.00"), txn("D")]
+    second = [
+        txn("A", loaded=LATER), txn("B", ttype="pos ", loaded=LATER), txn("C", amount="6.00", channel=None, loaded=LATER),
+        txn("D", amount="-1.00", loaded=LATER), txn("E", loaded=LATER),
+    ]
+    jobs.transaction_merge(spark, txns(spark, first), workdir)
+    got = {r.transaction_id: (r.change, r.changed_columns, r.old_amount_cad and float(r.old_amount_cad)) for r in jobs.transaction_merge(spark, txns(spark, second), workdir).collect()}
+    assert got == {
+        "A": ("resent", [], 100.0), "B": ("resent", [], 100.0), "C": ("corrected", ["channel", "amount_cad"], 5.0), "E": ("added", None, None),
+    }
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == 1
+    assert jobs.transaction_merge(spark, txns(spark, []), workdir).count() == 0
+
+
+def test_queue_is_replaced_by_its_next_version(spark, sf001, workdir):
+    first = jobs.alert_queue_update(spark, sf001, workdir).collect()
+    again = jobs.alert_queue_update(spark, sf001, workdir)
+    assert not again.where("is_new").count()
+    assert sorted(map(str, again.drop("is_new").collect())) == sorted(str(Row(**{k: v for k, v in r.asDict().items() if k != "is_new"})) for r in first)
