@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from amlwatch.functions.materialize import checkpointed
 from amlwatch.llm.tables import read
@@ -28,28 +28,61 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 20_000
 TEXTS_AT_ONCE = 1000
+#: Letters that normalisation leaves as they are come before this one.
+FIRST_MARK = "\u0300"
+
 
 class WordEncoder:
-    """Token ids as little-endian 32-bit bytes, remembering the words met last.
+    """Token ids as little-endian 32-bit bytes, remembering the words in use.
 
-    For tokenizers that drop white space, so that words between blanks encode
-    independently.
+    For tokenizers that drop white space and case and split words from
+    punctuation.  Words then encode independently, and those made of letters
+    need neither normalising nor splitting, which takes most of the time.  Of
+    the words met before, about ``remember`` to twice as many are kept: those
+    met again outlive the others.
     """
 
-    def __init__(self, path: str, remember: int = 400_000) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, remember: int = 150_000) -> None:
+        self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self.ends = np.array([self.tokenizer.id_to_token(i).endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
         self.remember = remember
         self.known: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        plain = {word: word.lower() for word in words if word.isalpha()}
+        if plain and max("".join(plain.values())) >= FIRST_MARK:
+            plain = {word: low for word, low in plain.items() if max(low) < FIRST_MARK}
+        listed = list(plain.values())
+        found = self.letters.encode_batch_fast([" ".join(listed[i : i + 1000]) for i in range(0, len(listed), 1000)], add_special_tokens=False)
+        ids = np.array([i for part in found for i in part.ids], "<u4")
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(plain, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
+            self.known[word], start = raw[start:end], end
+        others = list(words - plain.keys())
+        for word, part in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(part.ids, "<u4").tobytes()
+
+    def _recall(self, words: set[str]) -> set[str]:
+        """The words never met, or forgotten."""
+        missing = words - self.known.keys()
+        again = missing & self.earlier.keys()
+        self.known.update((word, self.earlier[word]) for word in again)
+        return missing - again
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        if len(self.known) > self.remember:
+            self.earlier, self.known = self.known, {"": b""}
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > self.remember:
-            self.known = {"": b""}
-            new = set().union(*split) - {""}
-        listed = list(new)
-        for word, found in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = self._recall(set().union(*split, {""}))
+        ended = {word: stem for word in new if (stem := word.rstrip(".,;:!?")) != word and stem[-1:].isalpha()}
+        self._learn(self._recall(set(ended.values()) | {word[len(stem) :] for word, stem in ended.items()}) | new - ended.keys())
+        for word, stem in ended.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
@@ -65,6 +98,7 @@ def encoder(path: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
 
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) for each document, its end token included.
 
@@ -86,92 +120,98 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
-def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Bins of piece numbers: each piece, longest first, goes where it leaves the least room."""
-    bins: list[list[int]] = []
+def best_fit(lengths: list[int], capacity: int) -> np.ndarray:
+    """The bin of each piece: longest first, each goes where it leaves the least room."""
+    where = np.zeros(len(lengths), np.int64)
     room: list[tuple[int, int]] = []
+    bins = 0
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
         at = bisect_left(room, (lengths[i], -1))
         if at < len(room):
-            free, b = room.pop(at)
+            free, where[i] = room.pop(at)
         else:
-            free, b = capacity, len(bins)
-            bins.append([])
-        bins[b].append(i)
+            free, where[i] = capacity, bins
+            bins += 1
         if free > lengths[i]:
-            insort(room, (free - lengths[i], b))
-    return bins
-
-def exchange(donor: list[int], taker: list[int], free: int, lengths: list[int]) -> tuple[list[int], list[int]] | None:
-    """Pieces to give and to take back that fill the taker most: one, one for one, or two for one."""
-    best, gain = None, 0
-    back = sorted((lengths[i], i) for i in taker)
-    gifts = [[i] for i in donor] + [[i, j] for n, i in enumerate(donor) for j in donor[n + 1 :]]
-    for gift in gifts:
-        size = sum(lengths[i] for i in gift)
-        if size <= free and size > gain:
-            best, gain = (gift, []), size
-        at = bisect_left(back, (size - free, -1))  # the smallest piece whose return makes room
-        if at < len(back) and size - back[at][0] > gain:
-            best, gain = (gift, [back[at][1]]), size - back[at][0]
-        if gain == free:
-            break
-    return best
-
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, neighbours: int = 32, sweeps: int = 5) -> list[list[int]]:
-    """Fewer bins by local search between underfull ones; stops at the least possible number.
-
-    Each sweep lets every underfull bin, emptiest first, give to the
-    ``neighbours`` next fuller ones.
+            insort(room, (free - lengths[i], int(where[i])))
+    return where
+
+
+def exchange(gifts: np.ndarray, returns: np.ndarray, room: np.ndarray) -> tuple[int, int] | None:
+    """Which gift to give for which return, so that the most tokens move and fit; None if none can.
+
+    ``room`` is the free room of each return's bin.
+    """
+    order = np.argsort(room + returns, kind="stable")
+    reach = (room + returns)[order]
+    # The smallest return among all bins that a gift of a given size fits into.
+    least = np.minimum.accumulate(returns[order][::-1])[::-1]
+    at = np.searchsorted(reach, gifts)
+    moved = np.where(at < len(reach), gifts - least[np.minimum(at, len(reach) - 1)], 0)
+    best = int(moved.argmax())
+    if moved[best] <= 0:
+        return None
+    return best, int(order[at[best] + int(returns[order][at[best] :].argmin())])
+
+
+def improve(where: np.ndarray, lengths: list[int], capacity: int) -> np.ndarray:
+    """Fewer bins by local search between all underfull ones, until nothing improves.
+
+    The emptiest bins give one or two pieces to fuller ones, for one piece or
+    none in return.  Every such step raises the sum of squared fills.  The
+    search ends early at a number of bins that no packing can go below.
     """
-    least = -(-sum(lengths) // capacity)
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    alive = len(bins)
-    for _ in range(sweeps):
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=fill.__getitem__)
-        before = sum(f * f for f in fill)
-        for n, donor in enumerate(order):
-            if alive <= least:
-                return [b for b in bins if b]
-            for taker in order[n + 1 : n + 1 + neighbours]:
-                while 0 < fill[donor] <= fill[taker] < capacity and (
-                    found := exchange(bins[donor], bins[taker], capacity - fill[taker], lengths)
-                ):
-                    gift, back = found
-                    moved = sum(lengths[i] for i in gift) - sum(lengths[i] for i in back)
-                    bins[donor] = [i for i in bins[donor] if i not in gift] + back
-                    bins[taker] = [i for i in bins[taker] if i not in back] + gift
-                    fill[donor], fill[taker] = fill[donor] - moved, fill[taker] + moved
-            alive -= not bins[donor]
-        if sum(f * f for f in fill) == before:
-            break
-    return [b for b in bins if b]
+    sizes = np.array(lengths, np.int64)
+    fill = np.bincount(where, sizes).astype(np.int64)
+    least = max(-(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
+    improved = True
+    while improved:
+        improved = False
+        for donor in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[donor] < capacity and (fill > 0).sum() > least:
+                takers = (fill >= fill[donor]) & (fill < capacity)
+                takers[donor] = False
+                bins, there = np.flatnonzero(takers), np.flatnonzero(takers[where])
+                if not len(bins):
+                    break
+                own = np.flatnonzero(where == donor)
+                a, b = np.triu_indices(len(own))  # a piece with itself stands for that piece alone
+                gifts = sizes[own[a]] + np.where(a == b, 0, sizes[own[b]])
+                targets = np.concatenate([bins, where[there]])
+                found = exchange(gifts, np.concatenate([np.zeros(len(bins), np.int64), sizes[there]]), capacity - fill[targets])
+                if not found:
+                    break
+                gift, back = found
+                if back >= len(bins):
+                    where[there[back - len(bins)]] = donor
+                where[[own[a[gift]], own[b[gift]]]] = targets[back]
+                fill = np.bincount(where, sizes, len(fill)).astype(np.int64)
+                improved = True
+    return where
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with sequence_id and offset; no sequence holds more than ``capacity`` tokens.
 
-    Takes rows with doc_id, piece and length from 1 to ``capacity``.  Repeated
-    rows are packed like others; an empty table stays empty.
+    Takes rows with length from 1 to ``capacity``.  Repeated rows are packed
+    like others; an empty table stays empty.
     """
     pieces = checkpointed(pieces.drop("sequence_id", "offset"))
     groups = -(-pieces.count() // group_pieces) or 1
 
     def place(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].tolist()
-        sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for number, members in enumerate(improve(best_fit(lengths, capacity), lengths, capacity)):
-            at = 0
-            for i in members:
-                sequence[i], offset[i] = key[0] << 32 | number, at
-                at += lengths[i]
-        return rows.drop(columns="_group").assign(sequence_id=sequence, offset=offset)
+        where = improve(best_fit(lengths, capacity), lengths, capacity)
+        rows = rows.drop(columns="_group").assign(sequence_id=key[0] << 32 | where)
+        return rows.assign(offset=rows.groupby("sequence_id")["length"].cumsum() - rows["length"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups)))
+    # Dealt by row number, so that rows with the same id are spread as well.
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("_group").applyInPandas(place, schema)
 
+
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces and their places in sequences of 4096 tokens."""
     return pack(token_pieces(read(spark, tables_dir, "documents"), tokenizer_file(tokenizer_dir)))
