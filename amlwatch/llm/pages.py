@@ -25,22 +25,32 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 BOILERPLATE = RAW | set("head nav header footer aside form button select svg canvas object dialog menu".split())
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
-    re.I,
+#: Elements with a class, id or role made of these words, and of words for places, hold no main text.
+BESIDE = set("ad ads advert advertisement advertising comment comments newsletter promo promotion respond sponsor sponsored subscribe".split())
+NAMES = BESIDE | set(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header menu nav navbar navigation notice popup related share sharing sidebar social".split()
 )
+PLACES = set("area bar block bottom box buttons container content form global left links list main page posts primary right secondary section site top widget wrapper".split())
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CLOSES_P = set("address article blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SPACE = re.compile(r"\s+")
 #: Inside an article these recur by chance, and are template only together with what holds them.
-PIECES = HEADINGS | set("li dt dd td th tr caption figcaption".split())
+PIECES = HEADINGS | set("p li dt dd td th tr caption figcaption".split())
 #: Subtrees meet their host's template in so many groups, so that a large site is spread over tasks.
 HOST_PARTS = 32
 BASE, PRIME = 0x1F3D5B79A2C4E6F1 % ((1 << 61) - 1), (1 << 61) - 1
 
 
+def named(labels: str, names: set[str]) -> bool:
+    """Whether one of the labels consists of ``names`` and words for places only, such as site-header."""
+    for label in labels.lower().split():
+        words = set(re.split(r"[_-]+", label)) - {""}
+        if words & names and words <= names | PLACES:
+            return True
+    return False
+
+
 class Element:
     __slots__ = ("tag", "dropped", "parts")
 
@@ -51,12 +61,13 @@ class Element:
 def parse(html: str) -> Element:
     """The page as a tree; unclosed elements end with their parent.
 
-    Whatever holds an article or main element is kept, except that comments and
-    lists of related pages do not come back for the articles in them: once the
-    page has an article, later ones do not keep what holds them.
+    Whatever holds the main element is kept, and so is a form around the page's
+    first article.  Articles in sidebars and comments go with these, unless the
+    page has no other.  Within an article only comments, adverts and the like
+    are known by their name.
     """
     root = Element("")
-    held: set[str] = set()
+    held, spare = False, []
     stack, at = [root], 0
     while found := TOKEN.search(html, at):
         if found.start() > at:
@@ -80,11 +91,13 @@ def parse(html: str) -> Element:
                     break
         labels = " ".join(next(filter(None, m), "") for m in LABEL.findall(found[3]))
         unnamed = tag in ("html", "body", "article", "main") or tag in HEADINGS
-        element = Element(tag, tag in BOILERPLATE or not unnamed and bool(NAMES.search(labels)))
-        if tag == "main" or tag == "article" and tag not in held:
-            held.add(tag)
+        names = BESIDE if labels and any(holder.tag in ("article", "main") for holder in stack) else NAMES
+        element = Element(tag, tag in BOILERPLATE or not unnamed and named(labels, names))
+        if tag == "main" or tag == "article" and not held:
             for holder in stack:
-                holder.dropped = False
+                holder.dropped &= tag != "main" and holder.tag != "form"
+            held = held or not any(holder.dropped for holder in stack)
+            spare = spare or stack[:]
         stack[-1].parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -92,6 +105,8 @@ def parse(html: str) -> Element:
         elif tag not in VOID and not found[3].endswith("/"):
             stack.append(element)
     stack[-1].parts.append(unescape(html[at:]))
+    for holder in [] if held else spare:
+        holder.dropped = False
     return root
 
 
@@ -170,7 +185,8 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         return pd.DataFrame([outline(parse(h or ""))[:2] for h in htmls], columns=["text", "id"])
 
     # A page is known by its content, so that its text need not be stored to find it again.
-    hosts = pages.drop("text").withColumns({"_host": F.xxhash64(url_parts("url")[0])}).withColumn("_key", F.xxhash64("_host", "html"))
+    page = F.struct(*[F.col(f"`{name}`") for name in pages.columns if name != "text"])
+    hosts = pages.select("html", F.xxhash64(url_parts("url")[0]).alias("_host"), page.alias("_row")).withColumn("_key", F.xxhash64("_host", "html"))
     parsed = checkpointed(hosts.select("_host", "_key", outlines("html").alias("_page")))
     subtrees = parsed.select("_host", "_key", F.col("_page.id").alias("_id"), F.inline(F.arrays_zip("_page.hash", "_page.first", "_page.end")))
     subtrees = subtrees.withColumn("hash", F.xxhash64("_host", "hash")).drop("_host")
@@ -186,7 +202,7 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     whole = hosts.withColumn("_page", texts("html")).withColumns({"text": F.col("_page.text"), "_id": F.col("_page.id")}).drop("_page", "_host")
     return (
         whole.join(repeated, ["_key", "_id"], "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(own))
-        .drop("_key", "_id", "_repeated")
+        .select("_row.*", "text")
     )
 
 
