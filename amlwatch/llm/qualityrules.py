@@ -2,9 +2,9 @@
 
 Word, symbol and repetition figures of every document are summarised in
 mergeable quantile sketches.  A document is an outlier if a figure lies far
-above the upper quartile of its language.  A source whose own figures run
-higher raises that limit a little, but never so far that a source full of junk
-makes its junk ordinary.  Everything runs on Spark's own expressions.
+above the lower quantiles of its language, which junk, having high figures,
+does not move.  A source whose own figures run higher raises that limit a
+little, but never so far that a source full of junk makes its junk ordinary.  Everything runs on Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ BLANKS = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Figure, and how far above the upper quartile a value may lie at least.
+#: Figure, and how far above the lower quartile a value may lie at least.
 FIGURES = {
     "symbols": ("n_symbols / n_words", 0.1),
     "dup_lines": ("n_dup_lines / n_lines", 0.3),
@@ -74,13 +74,16 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fences(figures: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    """The highest ordinary value of each figure for each group: upper quartile plus three quartile ranges."""
+    """The highest ordinary value of each figure for each group.
+
+    That is the lower quartile, plus six times its distance from the twentieth part.
+    """
     sketches = figures.groupBy(*keys).agg(*[F.kll_merge_agg_double(f"_{name}").alias(name) for name in FIGURES])
-    quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+    quantile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
     return sketches.select(
         *keys,
         *[
-            (quartile(name, 0.75) + F.greatest(F.lit(margin), 3 * (quartile(name, 0.75) - quartile(name, 0.25)))).alias(f"{name}{suffix}")
+            (quantile(name, 0.25) + F.greatest(F.lit(margin), 6 * (quantile(name, 0.25) - quantile(name, 0.05)))).alias(f"{name}{suffix}")
             for name, (_, margin) in FIGURES.items()
         ],
     )
