@@ -1,18 +1,20 @@
 """Near-duplicate detection by SimHash fingerprints and Golay-code keys.
 
-A 64-bit fingerprint is cut into three segments of 21 or 22 bits.  If two
-fingerprints differ in at most three bits, then two of their segments differ in
-at most one bit each.  The perfect binary Golay code assigns each 23-bit word
-to one codeword; a word and its one-bit neighbours fall to six codewords at most.
-One side of the join therefore offers the codewords of each pair of segments,
-the other side those of all one-bit neighbours too, and every wanted pair meets
-on a 24-bit key.  The bit distance is then verified in the join itself.
+A 64-bit fingerprint is cut into three segments of 21 or 22 bits.  The perfect
+binary Golay code assigns each 23-bit word to one codeword; a word and its
+one-bit neighbours fall to six codewords at most.  If two fingerprints differ in
+at most three bits, then either one segment is equal and another differs in at
+most one bit, or all three differ in one bit each.  One side of the join
+therefore offers each segment with the codeword of each other one, and the
+three codewords; the other side does so for all one-bit neighbours too.  Keys
+have 33 bits or more, so that few fingerprints meet by chance even in a very
+large corpus.  The bit distance is then verified in the join itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -60,26 +62,35 @@ def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
     return [(bits >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64) for first, width in SEGMENTS]
 
 
+#: The exact segment and the codeword of each key; the key of three codewords comes after these.
+PAIRS = tuple(permutations(range(3), 2))
+
+
 def home_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """Three keys for each fingerprint: the codewords of each pair of segments."""
-    own = [codeword(s) for s in _segments(fingerprints)]
-    return np.stack([k << 24 | own[i] << 12 | own[j] for k, (i, j) in enumerate(combinations(range(3), 2))], axis=1)
+    """Seven keys for each fingerprint."""
+    words = _segments(fingerprints)
+    own = [codeword(s) for s in words]
+    keys = [k << 40 | words[i] << 12 | own[j] for k, (i, j) in enumerate(PAIRS)]
+    return np.stack([*keys, len(PAIRS) << 40 | own[0] << 24 | own[1] << 12 | own[2]], axis=1)
 
 
 def near_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and keys under which all fingerprints within three bits are at home."""
-    near = []
-    for words, (_, width) in zip(_segments(fingerprints), SEGMENTS, strict=True):
+    words, near = _segments(fingerprints), []
+    for segment, (_, width) in zip(words, SEGMENTS, strict=True):
         flips = np.array([0, *(1 << b for b in range(width))], np.int64)
-        found = np.sort(codeword(words[:, None] ^ flips), axis=1)
+        found = np.sort(codeword(segment[:, None] ^ flips), axis=1)
         found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
         near.append(-np.sort(-found, axis=1)[:, :6])
     rows, keys = [], []
-    for k, (i, j) in enumerate(combinations(range(3), 2)):
-        a, b = near[i][:, :, None], near[j][:, None, :]
-        row, x, y = np.nonzero((a >= 0) & (b >= 0))
+    for k, (i, j) in enumerate(PAIRS):
+        row, x = np.nonzero(near[j] >= 0)
         rows.append(row)
-        keys.append(k << 24 | near[i][row, x] << 12 | near[j][row, y])
+        keys.append(k << 40 | words[i][row] << 12 | near[j][row, x])
+    a, b, c = near[0][:, :, None, None], near[1][:, None, :, None], near[2][:, None, None, :]
+    row, x, y, z = np.nonzero((a >= 0) & (b >= 0) & (c >= 0))
+    rows.append(row)
+    keys.append(len(PAIRS) << 40 | near[0][row, x] << 24 | near[1][row, y] << 12 | near[2][row, z])
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -120,15 +131,16 @@ def links(fingerprints: DataFrame) -> DataFrame:
     def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             keys = home_keys(x["fingerprint"].to_numpy())
-            yield pd.DataFrame({"key": keys.ravel(), "b": np.repeat(x["node"].to_numpy(), 3), "fb": np.repeat(x["fingerprint"].to_numpy(), 3)})
+            of = np.repeat(np.arange(len(x)), keys.shape[1])
+            yield pd.DataFrame({"key": keys.ravel(), "b": x["node"].to_numpy()[of], "fb": x["fingerprint"].to_numpy()[of]})
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             rows, keys = near_keys(x["fingerprint"].to_numpy())
             yield pd.DataFrame({"key": keys, "a": x["node"].to_numpy()[rows], "fa": x["fingerprint"].to_numpy()[rows]})
 
-    homes = fingerprints.mapInPandas(home, "key int, b long, fb long")
-    nears = fingerprints.mapInPandas(near, "key int, a long, fa long")
+    homes = fingerprints.mapInPandas(home, "key long, b long, fb long")
+    nears = fingerprints.mapInPandas(near, "key long, a long, fa long")
     close = (F.col("a") > F.col("b")) & (F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= MAX_DISTANCE)
     return nears.join(homes, "key").where(close).select("a", "b").distinct()
 
