@@ -39,7 +39,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")).select(
         F.concat("host", "path").alias("rule"), "verdict", F.length("path").alias("length")
     )
-    rules = rules.withColumn("digest", F.sha2(F.col("rule").cast("binary"), 256))
+    short = F.conv(F.substring("digest", 1, 8), 16, 10).cast("long")
+    rules = rules.withColumn("digest", F.sha2(F.col("rule").cast("binary"), 256)).withColumn("short", short)
     lengths = F.broadcast(rules.agg(F.collect_set("length").alias("lengths")))  # one row
     host, path = url_parts("url")
     parts = urls.drop("rule", "verdict").withColumns({"host": host, "path": path})
@@ -53,13 +54,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
         .select("host", "path", F.explode(expressions).alias("expression"))
         .select("host", "path", F.sha2(F.col("expression").cast("binary"), 256).alias("digest"))
     )
-    short = lambda df: F.substring(df["digest"], 1, 8)
-    matches = expanded.join(rules, (short(expanded) == short(rules)) & (expanded["digest"] == rules["digest"]))
-    best = matches.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("best"))
+    # Digests are equally long, so that one begins with the other only if they are equal.
+    matches = expanded.withColumn("short", short).join(rules.withColumnRenamed("digest", "own"), "short").where(F.startswith("digest", "own"))
+    best = matches.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("_best"))
     return (
         parts.join(best, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))})
-        .drop("best")
+        .withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))})
+        .drop("_best")
     )
 
 
