@@ -120,7 +120,8 @@ def find_contamination(docs: DataFrame, windows: Windows, clean: bool = False) -
         return pd.DataFrame(found, columns=["n_words", "n_hit", "item_ids", "clean_text"])
 
     names = ["n_words", "n_hit", "item_ids", *["clean_text"] * clean]
-    return docs.drop(*names).withColumn("_scan", scan("text")).withColumns({n: F.col(f"_scan.{n}") for n in names}).drop("_scan")
+    # Spark would otherwise repeat the work for a filter on its result.
+    return docs.drop(*names).withColumn("_scan", scan.asNondeterministic()("text")).withColumns({n: F.col(f"_scan.{n}") for n in names}).drop("_scan")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

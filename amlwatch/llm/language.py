@@ -93,7 +93,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int
     def best(text: str | None) -> tuple[str, float]:
         keys, counts = ngrams(text or "")
         own = keys[np.argsort(-counts, kind="stable")[:size]]
-        if not langs or not (keys > 32).any() or not NOT_LETTERS.sub("", text or ""):
+        if not langs or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         at = np.searchsorted(vocabulary, own)
         at[vocabulary[np.minimum(at, len(vocabulary) - 1)] != own] = len(vocabulary)
@@ -106,7 +106,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int
     def judge(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([best(t) for t in texts], columns=["lang_pred", "score"])
 
-    judged = docs.drop("lang_pred", "score").withColumn("_judged", judge("text"))
+    # Spark would otherwise repeat the work for a filter on its result.
+    judged = docs.drop("lang_pred", "score").withColumn("_judged", judge.asNondeterministic()("text"))
     return judged.withColumns({"lang_pred": F.col("_judged.lang_pred"), "score": F.col("_judged.score")}).drop("_judged")
 
 

@@ -150,7 +150,8 @@ def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     def judge(texts: pd.Series) -> pd.Series:
         return pd.Series(trees.predict(np.array([statistics(t) for t in texts])) if len(texts) else [], dtype=float)
 
-    return docs.withColumn("score", judge("text"))
+    # Spark would otherwise repeat the work for a filter on its result.
+    return docs.withColumn("score", judge.asNondeterministic()("text"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from amlwatch.llm import decontamination, language, licenses, neardup, packing, pages, quality, qualityrules, sharding, urlfilter
@@ -54,7 +55,9 @@ def test_languages_of_held_out_documents(docs):
     assert np.mean([r["lang"] == r["lang_pred"] for r in found]) >= 0.97
 
 
-def test_texts_without_letters_have_no_language(odd):
+def test_texts_without_letters_have_no_language(spark, odd):
+    numbers = spark.createDataFrame([("²",), ("½ ½",), ("² m",)], "text string")
+    assert [r["lang_pred"] for r in language.identify_language(numbers, {"en": [109]}).collect()] == ["und", "und", "en"]
     profiles = {"en": [97, 98], "fr": [99]}
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(odd, profiles).collect()}
     assert {i for i, lang in found.items() if lang == "und"} == {0, 1, 2, 7}
@@ -162,10 +165,25 @@ def test_whatever_holds_the_article_is_kept():
         f"<main><div class='has sidebar'><article>{story}</article></div></main>",
         f"<body><form>{story}</form><footer>Us</footer></body>",
         f"<article>{story}</article><div class='comments'><article>Nice!</article></div>",
+        f"<div class='sidebar'><article>Teaser</article></div><div class='content'><article>{story}</article></div>",
     ):
         assert pages.outline(pages.parse(page))[0] == "Related work\nStory"
 
 
+def test_telling_words_in_longer_names_do_no_harm(spark):
+    # Made-up pages: paragraphs that every article has, and blocks whose names only hold a telling word.
+    page = (
+        "<article><p>Released under the MIT License.</p><div class='market-share'>Share {0}</div><div class='social history'>Past {0}</div>"
+        "<section id='notice-of-appeal'>Appeal {0}</section><div class='comments-area'>Nice {0}!</div></article>"
+    )
+    rows = [(i, "http://a.example/", page.format(i), "own") for i in range(8)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, _id string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: f"Released under the MIT License.\nShare {i}\nPast {i}\nAppeal {i}" for i in range(8)
+    }
+    assert {r["_id"] for r in found} == {"own"}
+
+
 def test_a_block_of_one_section_goes_however_large_the_host(spark):
     # Made-up pages without articles; one in ten has the section's greeting.
     rows = [(i, "http://a.example/", f"<div>{'Hello from the north' if i % 10 == 0 else f'Greeting {i}'}</div><div>Story {i}</div>") for i in range(100)]
@@ -207,10 +225,8 @@ def test_packing_is_a_round_trip(spark, odd):
 
 def test_local_search_dissolves_a_bin():
     lengths = [6, 3, 5, 4, 2]  # 20 tokens for bins of 10
-    bins = packing.improve([[0, 1], [2, 3], [4]], lengths, 10)
-    assert sorted(i for b in bins for i in b) == list(range(5))
-    assert all(sum(lengths[i] for i in b) <= 10 for b in bins)
-    assert len(bins) == 2
+    fill = np.bincount(packing.improve(np.array([0, 0, 1, 1, 2]), lengths, 10), lengths)
+    assert sorted(fill[fill > 0]) == [10, 10]
 
 
 def test_rule_figures_equal_plain_python(docs, odd):
@@ -237,6 +253,14 @@ def test_a_source_full_of_junk_does_not_excuse_it(spark):
     assert {r["doc_id"] for r in found if r["kept"]} == {i for i, text, *_ in rows if text == plain}
 
 
+@pytest.mark.parametrize("junk_percent", [30, 45, 60])
+def test_junk_does_not_become_ordinary_by_its_number(spark, junk_percent):
+    # Made-up texts: plain words of varying length, and junk with symbols.
+    rows = [(i, " ".join(f"{'o' * (i % 3)}word{n}{' #*' * (n % 2) if i < junk_percent else ''}" for n in range(80)), "en", "web") for i in range(100)]
+    found = qualityrules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == set(range(junk_percent, 100))
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, notice = (w for i, w in licenses.SENTENCES if i in ("mit-grant", "mit-notice"))
     rows = [
@@ -268,6 +292,15 @@ def test_known_sentences_hold_an_anchor():
     assert all(re.search(licenses.ANCHORS, wording) for _, wording in licenses.SENTENCES)
 
 
+def test_pipeline_stages_judge_each_text_once_and_keep_clashing_columns(spark, data_root, docs):
+    clashing = docs.select("*", *[F.lit("own").alias(name) for name in ("score", "lang_pred", "n_words", "n_hit", "clean_text")])
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.classify_quality, corpus_pipeline.remove_benchmarks):
+        found = stage(spark, clashing, f"{data_root}/sf0.001")
+        assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+        assert found.columns == clashing.columns
+        assert {tuple(r) for r in found.select("score", "lang_pred", "n_words", "n_hit", "clean_text").distinct().collect()} == {("own",) * 5}
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root, odd, docs):
     for table in (odd.select(docs.columns), docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES[:-1]:
