@@ -16,17 +16,22 @@ from amlwatch.llm import decontamination, language, neardup, packing, quality
 from amlwatch.llm.tables import read
 
 
+def beside(docs: DataFrame) -> DataFrame:
+    """The columns that stages work on, and the whole document, whose columns may have any names."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_document"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a recognised language, with lang set to it; texts without a letter go."""
     profiles = language.learn_profiles(docs.where(~language.held_out(3, 1)))
-    judged = language.identify_language(docs, profiles)
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    judged = language.identify_language(beside(docs), profiles).where(F.col("lang_pred") != language.UNDETERMINED)
+    return judged.select(F.col("_document").withField("lang", F.col("lang_pred")).alias("_document")).select("_document.*")
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     trees = quality.learn_quality(docs, read(spark, tables_dir, "labels").where(~language.held_out(5, 0)))
-    return quality.score_quality(docs, trees).where(F.col("score") >= quality.THRESHOLD).select(docs.columns)
+    return quality.score_quality(beside(docs), trees).where(F.col("score") >= quality.THRESHOLD).select("_document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,14 +45,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages they share with benchmark items; those with nothing else go."""
     windows = decontamination.load_windows(read(spark, tables_dir, "benchmark"))
-    found = decontamination.find_contamination(docs, windows, clean=True)
+    found = decontamination.find_contamination(beside(docs), windows, clean=True)
     hit = F.col("n_hit") > 0
-    return (
-        found.where(~hit | (F.col("n_hit") < F.col("n_words")))
-        .withColumn("text", F.when(hit, F.col("clean_text")).otherwise(F.col("text")))
-        .withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")))
-        .select(docs.columns)
-    )
+    text = F.when(hit, F.col("clean_text")).otherwise(F.col("text"))
+    length = F.when(hit, F.length("clean_text")).otherwise(F.col("_document.n_chars"))
+    document = F.col("_document").withField("text", text).withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return found.where(~hit | (F.col("n_hit") < F.col("n_words"))).select(document.alias("_document")).select("_document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
