@@ -10,9 +10,13 @@ Examples::
     python -m amlwatch gate --tables /data/aml
     python -m amlwatch stream-alerts --source /landing/txns --out /shared/aml/alerts --checkpoint /shared/aml/ckpt
     python -m amlwatch stream-monitor --source /landing/txns --work /shared/aml/monitor --baseline /shared/aml/baseline
+    python -m amlwatch stream-velocity --source /landing/txns --work /shared/aml/velocity
     python -m amlwatch merge --source /landing/txns/2024-11-01 --store /shared/aml/store
     python -m amlwatch alert-queue --tables /data/aml --out /shared/aml/queue
     python -m amlwatch cash-reports --tables /data/aml --out /shared/aml/cash
+    python -m amlwatch split-cash --tables /data/aml --out /shared/aml/cash
+    python -m amlwatch suspicious --tables /data/aml --out /shared/aml/suspicious
+    python -m amlwatch rule-outcomes --tables /data/aml --out /shared/aml/outcomes
     python -m amlwatch escalation --tables /data/aml --cutoff 2024-10-01 --out /shared/aml/escalation
     python -m amlwatch show customer_risk_score --tables /data/aml
 """
@@ -24,7 +28,7 @@ import datetime as dt
 import sys
 
 from amlwatch import schemas
-from amlwatch.plans import detection, escalation, export, loading, monitoring, reports, risk
+from amlwatch.plans import detection, escalation, export, filings, loading, monitoring, reports, risk
 from amlwatch.session import build_session
 
 SHOWABLE = {
@@ -81,10 +85,21 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--work", required=True, help="folder of the monitor's counts and progress")
     s.add_argument("--baseline", help="stored baseline for drift alerts")
     s.add_argument("--continuous", action="store_true", help="keep running (default: process what is there)")
+    s = sub.add_parser("stream-velocity", help="watch transaction velocity as the feed arrives, one alert per customer and day")
+    s.add_argument("--source", required=True)
+    s.add_argument("--glob", default="*.parquet")
+    s.add_argument("--work", required=True, help="folder of the watch's alerts and progress")
+    s.add_argument("--continuous", action="store_true", help="keep running (default: process what is there)")
     s = sub.add_parser("merge", help="merge delivered feed files into the stored transactions")
     s.add_argument("--source", required=True, help="Parquet files of the delivery")
     s.add_argument("--store", required=True)
-    for name, text in (("alert-queue", "bring the alert queue up to date"), ("cash-reports", "report large cash transactions")):
+    for name, text in (
+        ("alert-queue", "bring the alert queue up to date"),
+        ("cash-reports", "report large cash transactions"),
+        ("split-cash", "report cash split to stay below the reporting threshold"),
+        ("suspicious", "report customers with escalated alerts"),
+        ("rule-outcomes", "judge the detection rules by the analysts' decisions"),
+    ):
         s = sub.add_parser(name, help=text)
         s.add_argument("--tables", required=True)
         s.add_argument("--out", required=True)
@@ -130,6 +145,11 @@ def main(argv: list[str] | None = None) -> int:
         baseline = load_baseline(spark, args.baseline) if args.baseline else None
         start_batch_monitor(spark, args.source, baseline, args.work, args.glob, available_now=not args.continuous).awaitTermination()
         read_reports(spark, args.work).orderBy("load_date").show(400, truncate=False)
+    elif args.cmd == "stream-velocity":
+        from amlwatch.streaming.velocity_watch import read_velocity_alerts, start_velocity_watch
+
+        start_velocity_watch(spark, args.source, args.work, args.glob, available_now=not args.continuous).awaitTermination()
+        read_velocity_alerts(spark, args.work).orderBy("alert_date", "customer_id").show(truncate=False)
     elif args.cmd == "merge":
         delivery = spark.read.schema(schemas.TXNS).parquet(args.source)
         loading.transaction_merge(spark, delivery, args.store).groupBy("change").count().show()
@@ -137,6 +157,12 @@ def main(argv: list[str] | None = None) -> int:
         loading.alert_queue_update(spark, args.tables, args.out).groupBy("status", "is_new").count().show(truncate=False)
     elif args.cmd == "cash-reports":
         loading.large_cash_reports(spark, args.tables, args.out).show(truncate=False)
+    elif args.cmd == "split-cash":
+        filings.split_cash_reports(spark, args.tables, args.out).show(truncate=False)
+    elif args.cmd == "suspicious":
+        filings.suspicious_transaction_reports(spark, args.tables, args.out).show(truncate=False)
+    elif args.cmd == "rule-outcomes":
+        filings.rule_outcomes(spark, args.tables, args.out).show(truncate=False)
     elif args.cmd == "escalation":
         cutoff = dt.datetime.fromisoformat(args.cutoff).replace(tzinfo=dt.timezone.utc)
         escalation.escalation_scores(spark, args.tables, cutoff, args.out).show(truncate=False)
