@@ -110,6 +110,46 @@ def test_passages_are_found_and_removed(spark, odd):
     assert decontamination.find_contamination(odd, windows).count() == len(ODD) + 1
 
 
+def test_windows_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    sentence = lambda n: " ".join(rng.choice(["a", "b", "c"], n))  # few words, so that windows repeat within and between items
+    items = [(i, sentence(n)) for i, n in enumerate([12, 3, 1, 12, 30, 0, 5, 5])] + [(9, None), (4, "b a b")]
+    windows = decontamination.Windows(items, window=5)
+    for text in [sentence(n) for n in (0, 1, 4, 5, 6, 40, 200)] + ["x y", "a x b"]:
+        words, hit, found = text.split(), set(), set()
+        for item, wording in items:
+            sought = (wording or "").split()
+            length = min(5, len(sought))
+            for k in range(len(sought) - length + 1 if sought else 0):
+                for i in range(len(words) - length + 1):
+                    if words[i : i + length] == sought[k : k + length]:
+                        hit.update(range(i, i + length))
+                        found.add(item)
+        got, owners = windows.find(decontamination.words_of(text))
+        assert (set(np.flatnonzero(got).tolist()), owners) == (hit, found)
+
+
+def test_windows_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontamination, "rolling", lambda ids, length: np.zeros(max(len(ids) - length + 1, 0), np.uint64))
+    windows = decontamination.Windows([(1, "a b c"), (2, "b c d"), (3, "a b c")], window=3)
+    hit, items = windows.find(b"x a b c b c d".split())
+    assert hit.tolist() == [False] + [True] * 6 and items == {1, 2, 3}
+    assert not windows.find(b"a c b".split())[1]
+
+
+def test_a_benchmark_scanned_in_parts_gives_the_same_hits(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    gap = [(-1, "x a b a b c d c d y"), (-2, None), (-3, "")]  # made up: removing one item joins the other
+    docs = docs.union(spark.createDataFrame(gap, docs.schema))
+    benchmark = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").select("item_id", "text")
+    benchmark = benchmark.union(spark.createDataFrame([(-1, "a b c d")], benchmark.schema))
+    size = benchmark.selectExpr("sum(octet_length(text))").first()[0]
+    whole = decontamination.scan_benchmark(docs, benchmark, clean=True).collect()
+    parts = decontamination.scan_benchmark(docs, benchmark, clean=True, part_bytes=size // 2).select(*whole[0].__fields__).collect()
+    assert sorted(map(str, parts)) == sorted(map(str, whole)) and any(r["n_hit"] for r in whole)
+    assert {r["doc_id"]: r["clean_text"] for r in parts}[-1].split() == ["x", "y"]
+
+
 def test_removal_leaves_no_window_across_the_gap():
     windows = decontamination.Windows([(1, "a b c d")], window=4)
     assert not windows.find(decontamination.words_of(decontamination.remove_hits("x a b a b c d c d y", windows)))[1]
