@@ -44,8 +44,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages they share with benchmark items; those with nothing else go."""
-    windows = decontamination.load_windows(read(spark, tables_dir, "benchmark"))
-    found = decontamination.find_contamination(beside(docs), windows, clean=True)
+    found = decontamination.scan_benchmark(beside(docs), read(spark, tables_dir, "benchmark"), clean=True)
     hit = F.col("n_hit") > 0
     text = F.when(hit, F.col("clean_text")).otherwise(F.col("text"))
     length = F.when(hit, F.length("clean_text")).otherwise(F.col("_document.n_chars"))
