@@ -42,7 +42,7 @@ class WordEncoder:
     met again outlive the others.
     """
 
-    def __init__(self, path: str, remember: int = 150_000) -> None:
+    def __init__(self, path: str, remember: int = 250_000) -> None:
         self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.letters.normalizer = None
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
@@ -60,9 +60,8 @@ class WordEncoder:
         listed = list(plain.values())
         found = self.letters.encode_batch_fast([" ".join(listed[i : i + 1000]) for i in range(0, len(listed), 1000)], add_special_tokens=False)
         ids = np.array([i for part in found for i in part.ids], "<u4")
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
-            self.known[word], start = raw[start:end], end
+        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        self.known.update(zip(plain, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
         others = list(words - plain.keys())
         for word, part in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = np.array(part.ids, "<u4").tobytes()
@@ -81,10 +80,10 @@ class WordEncoder:
         new = self._recall(set().union(*split, {""}))
         ended = {word: stem for word in new if (stem := word.rstrip(".,;:!?")) != word and stem[-1:].isalpha()}
         self._learn(self._recall(set(ended.values()) | {word[len(stem) :] for word, stem in ended.items()}) | new - ended.keys())
-        for word, stem in ended.items():
-            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
+        known = self.known
+        known.update({word: known[stem] + known[word[len(stem) :]] for word, stem in ended.items()})
         for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(known.__getitem__, words))
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
