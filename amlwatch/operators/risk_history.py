@@ -26,11 +26,13 @@ COUNTS = ("total_txns", "flagged_txns", "hrc_txn_count", "escalations")
 STABLE, INVESTIGATE = 0.1, 0.2
 
 
-def scores_as_of(customers: DataFrame, txns: DataFrame, alerts: DataFrame, counted_from: Column, dates: Sequence[dt.date]) -> DataFrame:
-    """Every customer's score and tier on each of ``dates`` and on each date of ``counted_from``.
+def counts_as_of(customers: DataFrame, txns: DataFrame, alerts: DataFrame, counted_from: Column, since: dt.date) -> DataFrame:
+    """What every customer's score is made from, on ``since`` and on each later date on which it changes.
 
     ``counted_from`` maps ``day``, the first date on which a row counts, to the
-    date it is added at; rows for which it is null never count.
+    date it is added at, ``since`` at the earliest; rows for which it is null
+    never count.  A row holds from ``as_of`` until the day before ``until``, the
+    customer's next date; the last one has none.
     """
     loaded = txns.select("*", F.date_add(utc_date("loaded_at"), 1).alias("day")).withColumn("as_of", counted_from)
     active = loaded.groupBy("customer_id", "as_of").agg(
@@ -40,23 +42,27 @@ def scores_as_of(customers: DataFrame, txns: DataFrame, alerts: DataFrame, count
     )
     escalated = alerts.where(F.col("status") == F.lit(config.STATUS_ESCALATED)).withColumn("day", F.date_add("alert_date", 1))
     raised = escalated.withColumn("as_of", counted_from).groupBy("customer_id", "as_of").agg(F.count(F.lit(1)).alias("escalations"))
-    known = distinct_customers(customers)
-    always = known.select("customer_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of"))
+    started = customers.select("customer_id", F.lit(since).alias("as_of"))
     added = (
-        always.unionByName(active, allowMissingColumns=True).unionByName(raised, allowMissingColumns=True)
+        started.unionByName(active, allowMissingColumns=True).unionByName(raised, allowMissingColumns=True)
         .where(F.col("as_of").isNotNull())
-        .groupBy("customer_id", "as_of")
-        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS])
     )
-    so_far = Window.partitionBy("customer_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    totals = added.select("customer_id", "as_of", *[F.sum(c).over(so_far).alias(c) for c in COUNTS])
-    scored = score_features(totals.join(known.select("customer_id", "is_pep", "risk_rating"), "customer_id"))
-    return scored.select("customer_id", "as_of", "composite_risk_score", "risk_tier")
+    dates = Window.partitionBy("customer_id").orderBy("as_of")
+    so_far = dates.rowsBetween(Window.unboundedPreceding, 0)
+    totals = added.select(
+        "customer_id", "as_of", F.lead("as_of").over(dates).alias("until"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in COUNTS],
+    )
+    # Of several rows of one date, the last has the whole total.
+    complete = totals.where(F.col("until").isNull() | (F.col("until") > F.col("as_of")))
+    return complete.join(distinct_customers(customers).select("customer_id", "is_pep", "risk_rating"), "customer_id")
 
 
 def risk_tier_history(customers: DataFrame, txns: DataFrame, alerts: DataFrame, since: dt.date) -> DataFrame:
     """One row per customer and unbroken period in the same tier, from ``since`` on; the last one is open."""
-    scores = scores_as_of(customers, txns, alerts, F.greatest("day", F.when(F.col("day").isNotNull(), F.lit(since))), [since])
+    counted_from = F.greatest("day", F.when(F.col("day").isNotNull(), F.lit(since)))
+    counts = counts_as_of(customers, txns, alerts, counted_from, since)
+    scores = score_features(counts).select("customer_id", "as_of", "risk_tier")
     days = Window.partitionBy("customer_id").orderBy("as_of")
     changed = F.coalesce(F.lag("as_of").over(days).isNull() | ~F.lag("risk_tier").over(days).eqNullSafe(F.col("risk_tier")), F.lit(True))
     starts = scores.withColumn("_changed", changed).where("_changed")
@@ -88,10 +94,14 @@ def risk_score_drift(customers: DataFrame, txns: DataFrame, alerts: DataFrame, b
     days = sorted({baseline, *dates})
     # Rows are added at the first wanted date on which they count.
     wanted = F.get(F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d >= F.col("day")), F.lit(0))
-    scores = scores_as_of(customers, txns, alerts, wanted, days).where(F.col("composite_risk_score").isNotNull())
+    held = counts_as_of(customers, txns, alerts, wanted, days[0])
+    valid = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: (d >= F.col("as_of")) & (F.col("until").isNull() | (d < F.col("until"))))
+    made_from = ["is_pep", "risk_rating", *COUNTS]
+    # Customers who are alike on a date are scored once.
+    alike = held.select(F.explode(valid).alias("as_of"), *made_from).groupBy("as_of", *made_from).agg(F.count(F.lit(1)).alias("n"))
+    scores = score_features(alike).where(F.col("composite_risk_score").isNotNull())
     # Scores have one decimal, so that there are at most 1,001 different ones for each date.
-    score = F.col("composite_risk_score").alias("score")
-    counts = checkpointed(scores.groupBy("as_of", score).agg(F.count(F.lit(1)).alias("n")))
+    counts = checkpointed(scores.groupBy("as_of", F.col("composite_risk_score").alias("score")).agg(F.sum("n").alias("n")))
     reference = counts.where(F.col("as_of") == F.lit(baseline))
     binned = counts.withColumn("_edges", _edges(reference)).withColumn("_bin", F.size(F.filter("_edges", lambda e: e <= F.col("score"))))
     shares = lambda total: [F.sum(F.when(F.col("_bin") == k, F.col("n")).otherwise(0)) / total for k in range(len(DECILES) + 1)]

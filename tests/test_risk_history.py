@@ -98,3 +98,14 @@ def test_escalation_model_before_any_decision(spark, workdir):
     frames.customers(spark, []).write.parquet(f"{workdir}/customers.parquet")
     spark.createDataFrame([], "transaction_id string, status string, assigned_to string, decided_at timestamp").write.parquet(f"{workdir}/dispositions.parquet")
     assert [tuple(r) for r in escalation_plan.escalation_scores(spark, workdir, CUTOFF, f"{workdir}/out").collect()] == [("T1", pytest.approx(0.5))]
+
+
+def test_drift_spreads_customers_over_the_dates_after_their_totals(tables, monkeypatch):
+    plans, checkpointed = [], risk_history.checkpointed
+    monkeypatch.setattr(
+        risk_history, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpointed(df)
+    )
+    dates = [dt.date(2024, month, 1) for month in range(8, 13)]
+    risk_history.risk_score_drift(tables.customers, tables.txns, tables.alerts, dt.date(2024, 7, 1), dates)
+    # The plan begins with its last step.
+    assert plans[0].count("Generate explode") == 1 and plans[0].index("Generate explode") < plans[0].index("Window")
