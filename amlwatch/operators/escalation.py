@@ -58,20 +58,27 @@ def latest_outcomes(dispositions: DataFrame) -> DataFrame:
     return latest.select("transaction_id", outcome.alias("outcome")).where("outcome IS NOT NULL")
 
 
-def flagged_features(txns: DataFrame, customers: DataFrame) -> DataFrame:
-    """(transaction_id, first_loaded, features) for each flagged transaction, by its latest flagged record.
-
-    Unknown customers and missing values give neutral features, never a missing row.
-    """
+def _latest_flagged(txns: DataFrame) -> DataFrame:
+    """The latest flagged record of each transaction that has one, its load month and when any record of it was first loaded."""
     record = F.struct("customer_id", "transaction_type", "amount_cad", "counterparty_country", "flag_reason")
+    # Most rows are not flagged: only their ids and times are shuffled.
     latest = txns.groupBy("transaction_id").agg(
-        F.max(F.struct("is_flagged", "loaded_at", record.alias("record"))).alias("_latest"), F.min("loaded_at").alias("first_loaded")
+        F.max(F.when(F.col("is_flagged"), F.struct("loaded_at", record.alias("record")))).alias("_latest"), F.min("loaded_at").alias("first_loaded")
     )
     loaded = utc_date("_latest.loaded_at")
-    flagged = latest.where("_latest.is_flagged").select(
+    return latest.where("_latest IS NOT NULL").select(
         "transaction_id", "first_loaded", "_latest.record.*", (F.year(loaded) * 12 + F.month(loaded)).alias("month")
     )
-    counts = flagged.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("this_month"))
+
+
+def flagged_features(txns: DataFrame, customers: DataFrame) -> DataFrame:
+    """(transaction_id, first_loaded, features) for each flagged transaction, by its latest flagged record.
+
+    Unknown customers and missing values give neutral features, never a missing row.
+    """
+    flagged = _latest_flagged(txns)
+    # The history needs no first load, so that the other rows can stay out of it.
+    counts = _latest_flagged(txns.where("is_flagged")).groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("this_month"))
     later = counts.select("customer_id", (F.col("month") + 1).alias("month"), F.col("this_month").alias("last_month"))
     history = counts.unionByName(later, allowMissingColumns=True).groupBy("customer_id", "month").agg(
         F.sum("this_month").alias("this_month"), F.sum("last_month").alias("last_month")

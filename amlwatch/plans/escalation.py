@@ -15,9 +15,9 @@ from amlwatch.sources.tables import read_customers, read_txns, table_path
 
 def train_escalation_model(spark: SparkSession, tables_dir: str, cutoff: dt.datetime, model_path: str) -> PipelineModel:
     """Learn from the decisions and transactions known at ``cutoff``, and store the model."""
-    txns = read_txns(spark, tables_dir).where(F.col("loaded_at") < F.lit(cutoff))
+    flagged = read_txns(spark, tables_dir).where((F.col("loaded_at") < F.lit(cutoff)) & F.col("is_flagged"))
     decided = spark.read.parquet(table_path(tables_dir, "dispositions")).where(F.col("decided_at") < F.lit(cutoff))
-    features = escalation.flagged_features(txns, read_customers(spark, tables_dir))
+    features = escalation.flagged_features(flagged, read_customers(spark, tables_dir))
     model = escalation.train(features, escalation.latest_outcomes(decided))
     model.write().overwrite().save(model_path)
     return model

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from amlwatch.operators import risk, risk_history
+from amlwatch.operators import escalation, risk, risk_history
 from amlwatch.plans import escalation as escalation_plan
 from amlwatch.sources.tables import load_tables
 
@@ -109,3 +109,22 @@ def test_drift_spreads_customers_over_the_dates_after_their_totals(tables, monke
     risk_history.risk_score_drift(tables.customers, tables.txns, tables.alerts, dt.date(2024, 7, 1), dates)
     # The plan begins with its last step.
     assert plans[0].count("Generate explode") == 1 and plans[0].index("Generate explode") < plans[0].index("Window")
+
+
+def test_escalation_features_shuffle_whole_records_of_flagged_rows_only(tables):
+    plan = escalation.flagged_features(tables.txns, tables.customers)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "is_flagged" in line]
+    assert sum("EqualTo(is_flagged,true)" not in line for line in scans) == 1
+
+
+def test_escalation_features_describe_the_latest_flagged_record(spark):
+    # Made-up deliveries of one transaction: flagged twice, then sent again without a flag.
+    day = [dt.datetime(2024, 3, d, tzinfo=UTC) for d in range(1, 5)]
+    rows = [
+        frames.txn("T1", loaded=day[0], amount="1.00"), frames.txn("T1", loaded=day[1], flagged=True, amount="9.00"),
+        frames.txn("T1", loaded=day[2], flagged=True, amount="3.00"), frames.txn("T1", loaded=day[3], amount="5.00"), frames.txn("T2"),
+    ]
+    found = escalation.flagged_features(frames.txns(spark, rows), frames.customers(spark, [])).collect()
+    assert [(r["transaction_id"], r["amount_log"], r["flagged_this_month_log"]) for r in found] == [
+        ("T1", pytest.approx(np.log1p(3)), pytest.approx(np.log1p(1)))
+    ]
