@@ -1,13 +1,14 @@
 """Velocity alerts on the feed as it streams in.
 
-Every dated row counts on its own day and on the days after it whose window
-still reaches back to it.  So the count of a customer's day is a plain sum, in
-whatever order rows arrive: rows are summed in each task before they are
-shuffled, which splits up a very active customer, and a late row raises the
-counts of the days after its date as well.  The sums are the stream's state.
-They lie on disk and never expire, since no row is too late to count.
-
-Each micro-batch writes the alerts that it raised to a folder of its own.  A
+The stream's state holds one row per customer and period of a few windows: how
+many dated rows each day of the period has, and each of the days before it that
+its first windows reach back to.  A row near the end of a period therefore counts
+in the next one too.  These are plain sums, in whatever order rows arrive: rows
+are summed in each task before they are shuffled, which splits up a very active
+customer, and a late row raises the counts of the days after its date as well.
+The state lies on disk and never expires, since no row is too late to count.
+
+Each micro-batch writes the alerts of the periods that it touched to a folder of its own.  A
 batch repeated after a failure starts from the same sums and replaces its folder
 by the same rows.  Counts only rise, so the greatest one of an alert is its
 latest.
@@ -28,20 +29,30 @@ from amlwatch.streaming.state import state_on_disk
 
 #: Every so many batches, one folder takes over all alerts so far.  Readers skip the older folders, which may be deleted.
 BATCHES_PER_SUMMARY = 100
+#: Length of a period in windows.  Longer ones need fewer rows of state, but wider ones.
+WINDOWS_PER_PERIOD = 4
 STORED = "customer_id string, alert_date date, window_count long, batch long"
 
 
 def window_counts(feed: DataFrame, window_days: int = config.VELOCITY_WINDOW_DAYS) -> DataFrame:
-    """Per customer and day, the dated rows of the window that ends there; for streams and tables.
-
-    ``own_rows`` are those of the day itself.  Days without any are included
-    while a window reaches them.
-    """
+    """Per customer and day with dated rows, those of the window that ends there; for streams and tables."""
+    span, before = WINDOWS_PER_PERIOD * window_days, window_days - 1
+    day = F.unix_date("_date")
+    first, last = F.floor(day / span), F.floor((day + before) / span)
     dated = feed.select("customer_id", strict_date("transaction_date").alias("_date")).where("_date IS NOT NULL")
-    reached = dated.select("customer_id", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("_after"), "_date")
-    return (
-        reached.groupBy("customer_id", F.date_add("_date", F.col("_after")).alias("alert_date"))
-        .agg(F.count(F.lit(1)).alias("window_count"), F.count_if(F.col("_after") == 0).alias("own_rows"))
+    reached = dated.select(
+        "customer_id", day.alias("_day"), F.explode(F.when(first == last, F.array(first)).otherwise(F.array(first, last))).alias("_period")
+    )
+    place = F.col("_day") - F.col("_period") * span + before
+    summed = reached.groupBy("customer_id", "_period").agg(*[F.count_if(place == k).alias(f"_{k}") for k in range(before + span)])
+    days = summed.select(
+        "customer_id", "_period", F.array(*[f"_{k}" for k in range(before + span)]).alias("_rows"),
+        F.explode(F.array(*[F.lit(k) for k in range(span)])).alias("_k"),
+    )
+    return days.where(F.col("_rows")[F.col("_k") + before] > 0).select(
+        "customer_id",
+        F.date_from_unix_date((F.col("_period") * span + F.col("_k")).cast("int")).alias("alert_date"),
+        sum((F.col("_rows")[F.col("_k") + i] for i in range(1, window_days)), F.col("_rows")[F.col("_k")]).alias("window_count"),
     )
 
 
@@ -58,9 +69,8 @@ def read_velocity_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     return stored.where(F.col("batch") >= summary).groupBy("customer_id", "alert_date").agg(F.max("window_count").alias("window_count"))
 
 
-def _store_alerts(spark: SparkSession, threshold_count: int, work_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raised = batch.where((F.col("own_rows") > 0) & (F.col("window_count") >= threshold_count)).drop("own_rows")
+def _store_alerts(spark: SparkSession, work_dir: str):
+    def handle(raised: DataFrame, batch_id: int) -> None:
         path = join_path(work_dir, f"alerts/batch={batch_id}")
         if (batch_id + 1) % BATCHES_PER_SUMMARY == 0:
             # Written elsewhere first: a repeated batch cannot read the folder that it replaces.
@@ -90,8 +100,9 @@ def start_velocity_watch(
     """
     counts = window_counts(read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger), window_days)
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_store_alerts(spark, threshold_count, work_dir))
+        counts.where(F.col("window_count") >= threshold_count)
+        .writeStream.outputMode("update")
+        .foreachBatch(_store_alerts(spark, work_dir))
         .option("checkpointLocation", join_path(work_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -50,3 +50,13 @@ def test_late_rows_raise_later_days_and_days_without_rows_give_no_alert(spark, w
         velocity_watch.start_velocity_watch(spark, source, work).awaitTermination()
     got = [(r.customer_id, str(r.alert_date), r.window_count) for r in velocity_watch.read_velocity_alerts(spark, work).collect()]
     assert sorted(got) == [("C1", "2024-03-04", 5), ("C1", "2024-03-07", 5)]
+
+
+def test_state_has_a_row_for_a_period_not_for_each_day(spark, workdir):
+    source = f"{workdir}/txns"
+    txns(spark, [txn(f"T{d}", date=f"2024-03-{d:02}") for d in range(1, 29)]).coalesce(1).write.parquet(source)
+    query = velocity_watch.start_velocity_watch(spark, source, f"{workdir}/watch")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 3
+    alerts = {str(r.alert_date): r.window_count for r in velocity_watch.read_velocity_alerts(spark, f"{workdir}/watch").collect()}
+    assert alerts == {f"2024-03-{d:02}": min(d, 7) for d in range(5, 29)}
