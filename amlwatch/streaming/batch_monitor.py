@@ -59,7 +59,8 @@ def _add_counts(spark: SparkSession, baseline: DataFrame | None, work_dir: str):
             for c in part.columns if c != "load_date"
         }
         total = both.groupBy("load_date").agg(*[value.alias(c) for c, value in added.items()])
-        write_version(total.coalesce(1), join_path(work_dir, "counts"), batch_id)
+        # The sums are shuffled into one file: with coalesce(1), the task that writes it would also add up every partition.
+        write_version(total.repartition(1), join_path(work_dir, "counts"), batch_id)
 
     return handle
 

@@ -13,6 +13,7 @@ from amlwatch.sources import csv as csv_io
 from amlwatch.sources import json as json_io
 from amlwatch.sources.baseline_store import load_baseline, save_baseline
 from amlwatch.sources.tables import read_alerts, read_txns
+from amlwatch.sources.versions import write_version
 from amlwatch.streaming import alert_feed, batch_monitor
 from frames import txn, txns
 from helpers import rows_of
@@ -180,3 +181,17 @@ def test_a_day_in_many_pieces_and_a_repeated_batch_give_the_same_report(spark, s
         os.remove(f"{work}/checkpoint/commits/{name}")
     batch_monitor.start_batch_monitor(spark, f"{workdir}/txns*.parquet", baseline, work).awaitTermination()
     assert rows_of(batch_monitor.read_reports(spark, work)) == want
+
+
+def test_no_task_adds_up_the_days_of_all_others(spark, sf001, workdir, monkeypatch):
+    plans = []
+
+    def write(rows, path, version):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write_version(rows, path, version)
+
+    monkeypatch.setattr(batch_monitor, "write_version", write)
+    reports = batch_monitor.stream_batch_monitor(spark, sf001, None, f"{workdir}/monitor")
+    assert reports.count() > 0 and plans
+    # A coalesce would run every partition's sums in the one task that writes.
+    assert all("Repartition 1, true" in plan and "Repartition 1, false" not in plan for plan in plans)
